@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cowatch.functions.timefn import utc_timestamp, utc_year
-from cowatch.operators import cohort, encoding, mining, reporting
-from cowatch.plans import mine
+from cowatch.operators import cohort, encoding, mining, quality, reporting
+from cowatch.plans import mine, requests
+from cowatch.session import run_folder
 from cowatch.sources.tables import movie_catalog, rating_log, table
 
 
@@ -262,3 +263,69 @@ def rule_holdout_hit_rate(spark: SparkSession, data_dir: str, split_at: str = "2
                          & (F.col("rated_at") < utc_timestamp(test_end)))
     train = mine.mining_run(movie_catalog(spark, data_dir), train_log)
     return mine.holdout_hit_rate(train, test_log)
+
+
+def genre_rules(spark: SparkSession, data_dir: str, min_support: int = 100,
+                min_confidence: float = 0.8) -> DataFrame:
+    """Rules between genres: which genres the same users watch.
+
+    A user holds a genre when any of the user's rated films carries it in
+    its latest listing.  Film-level edges are made distinct before the
+    genre join, so the join sees each (user, film) once.
+    """
+    film_edges = cohort.watch_edges(rating_log(spark, data_dir))
+    genres = quality.catalog_genres(table(spark, data_dir, "movies"))
+    edges = (film_edges.join(genres, "item_id")
+                       .select("user_id", F.col("genre").alias("item_id")).distinct())
+    return mining.mine_pair_rules(edges, min_support=min_support, min_confidence=min_confidence)
+
+
+# ---- data quality and profiles ---------------------------------------------
+
+def validate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offending log lines with one flag per broken rule."""
+    return quality.validate_ratings(table(spark, data_dir, "ratings"), table(spark, data_dir, "movies"))
+
+
+def validate_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Films listed repeatedly or whose current title is missing."""
+    return quality.validate_catalog(table(spark, data_dir, "movies"))
+
+
+def current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's latest rating of each film, written as a table keyed by user and film."""
+    out = f"{run_folder(spark, 'current_ratings')}/table"
+    latest = quality.current_ratings(table(spark, data_dir, "ratings"))
+    (latest.repartition("user_id").sortWithinPartitions("user_id", "movie_id")
+           .write.mode("overwrite").parquet(out))
+    return spark.read.parquet(out)
+
+
+def movie_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rated catalog film: rows, users, first log position and current title."""
+    return quality.movie_popularity(table(spark, data_dir, "ratings"), table(spark, data_dir, "movies"))
+
+
+def basket_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users per basket size over all catalog films, and the pair rows each size costs."""
+    known = quality.catalog_ids(table(spark, data_dir, "movies")).select(F.col("movie_id").alias("item_id"))
+    edges = cohort.watch_edges(rating_log(spark, data_dir).join(known, "item_id", "left_semi"))
+    return quality.basket_size_profile(edges)
+
+
+# ---- requested runs ---------------------------------------------------------
+
+def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each mining request may run, and why not."""
+    return requests.validate_requests(table(spark, data_dir, "mining_requests"))
+
+
+def request_batch_rules(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rules of every valid request, written per request and read back.
+
+    ``out_dir`` defaults to a fresh folder under the shared folder; passing
+    the folder of an earlier, stopped run resumes it.
+    """
+    out_dir = out_dir or run_folder(spark, "request_batch_rules")
+    return requests.run_request_batch(spark, table(spark, data_dir, "mining_requests"),
+                                      movie_catalog(spark, data_dir), rating_log(spark, data_dir), out_dir)

@@ -236,3 +236,138 @@ scored AS (
   FROM rules r JOIN supp s ON s.item_id = r.antecedent),""") + \
     """SELECT antecedent, consequent, train_confidence, eligible, hits,
   CASE WHEN eligible > 0 THEN CAST(hits AS DOUBLE) / CAST(eligible AS DOUBLE) END AS hit_rate FROM scored"""
+
+COHORT_SWEEP = _with(_cohort(num_items=20), """
+ranked AS (
+  SELECT user_id, row_number() OVER (ORDER BY first_seq, user_id) AS position
+  FROM (SELECT user_id, min(seq) AS first_seq FROM cut GROUP BY user_id)),
+sizes AS (SELECT * FROM (VALUES (250), (500), (1000), (2000)) v(num_users)),
+sedges AS (
+  SELECT DISTINCT CAST(s.num_users AS BIGINT) AS num_users, c.user_id, c.item_id
+  FROM cut c JOIN ranked r USING (user_id) JOIN sizes s ON r.position <= s.num_users),
+ssupp AS (SELECT num_users, item_id, count(*) AS support FROM sedges GROUP BY 1, 2),
+spruned AS (SELECT e.* FROM sedges e JOIN ssupp s USING (num_users, item_id) WHERE s.support >= 10),
+spairs AS (
+  SELECT a.num_users, a.item_id AS item_a, b.item_id AS item_b, count(*) AS support
+  FROM spruned a JOIN spruned b ON a.num_users = b.num_users AND a.user_id = b.user_id AND a.item_id < b.item_id
+  GROUP BY 1, 2, 3),
+sdirs AS (
+  SELECT num_users, item_a AS antecedent, item_b AS consequent, support FROM spairs
+  UNION ALL SELECT num_users, item_b, item_a, support FROM spairs),""") + """SELECT d.num_users, d.antecedent, d.consequent,
+  CAST(d.support AS DOUBLE) / CAST(s.support AS DOUBLE) AS confidence, d.support
+FROM sdirs d JOIN ssupp s ON s.num_users = d.num_users AND s.item_id = d.antecedent
+WHERE CAST(d.support AS DOUBLE) / CAST(s.support AS DOUBLE) >= CAST(0.7 AS DOUBLE)"""
+
+GENRE_RULES = """WITH latest AS (
+  SELECT movie_id, genres FROM movies
+  QUALIFY row_number() OVER (PARTITION BY movie_id ORDER BY line_no DESC) = 1),
+film_genres AS (
+  SELECT DISTINCT movie_id, g AS genre FROM (SELECT movie_id, unnest(string_split(genres, '|')) AS g FROM latest)
+  WHERE g <> '(no genres listed)' AND g <> ''),
+edges AS (
+  SELECT DISTINCT r.user_id, fg.genre AS item_id
+  FROM ratings r JOIN film_genres fg ON fg.movie_id = r.movie_id
+  WHERE r.user_id IS NOT NULL AND r.movie_id IS NOT NULL),""" + _mining(min_support=100, min_confidence=0.8).rsplit("titles AS", 1)[0].rstrip().rstrip(",") + """
+SELECT antecedent, consequent, confidence, support FROM rules"""
+
+VALIDATE_RATINGS = """SELECT DISTINCT file_seq, user_id,
+  movie_id IS NULL AS null_movie,
+  movie_id IS NOT NULL AND movie_id NOT IN (SELECT movie_id FROM movies) AS unknown_movie,
+  rating IS NULL OR rating NOT IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0) OR isnan(rating) AS bad_rating,
+  rated_at < TIMESTAMPTZ '1990-01-01 00:00:00+00' AS bad_time
+FROM ratings
+WHERE movie_id IS NULL OR movie_id NOT IN (SELECT movie_id FROM movies)
+   OR rating IS NULL OR rating NOT IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0) OR isnan(rating)
+   OR rated_at < TIMESTAMPTZ '1990-01-01 00:00:00+00'"""
+
+VALIDATE_CATALOG = """SELECT movie_id, count(*) AS listings, count(DISTINCT title) AS distinct_titles,
+  min(line_no) AS first_line, max(line_no) AS last_line,
+  bool_or(line_no = last_line AND title IS NULL) AS last_title_null
+FROM (SELECT *, max(line_no) OVER (PARTITION BY movie_id) AS last_line FROM movies)
+GROUP BY movie_id
+HAVING count(*) > 1 OR bool_or(line_no = last_line AND title IS NULL)"""
+
+CURRENT_RATINGS = """SELECT user_id, movie_id, rating, rated_at, file_seq FROM ratings
+WHERE movie_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_at DESC, file_seq DESC) = 1"""
+
+MOVIE_POPULARITY = """WITH usage AS (
+  SELECT movie_id, count(*) AS rating_rows, count(DISTINCT user_id) AS users, min(file_seq) AS first_seq
+  FROM ratings WHERE movie_id IS NOT NULL GROUP BY movie_id),
+listing AS (
+  SELECT movie_id, min(line_no) OVER (PARTITION BY movie_id) AS catalog_line, title FROM movies
+  QUALIFY row_number() OVER (PARTITION BY movie_id ORDER BY line_no DESC) = 1)
+SELECT u.movie_id, u.rating_rows, u.users, u.first_seq, l.catalog_line, l.title
+FROM usage u JOIN listing l USING (movie_id)"""
+
+BASKET_SIZE_PROFILE = """WITH edges AS (
+  SELECT DISTINCT user_id, movie_id FROM ratings
+  WHERE user_id IS NOT NULL AND movie_id IN (SELECT movie_id FROM movies)),
+sizes AS (SELECT user_id, count(*) AS basket_size FROM edges GROUP BY user_id)
+SELECT basket_size, count(*) AS users, count(*) * (basket_size * (basket_size - 1) // 2) AS pair_rows
+FROM sizes GROUP BY basket_size"""
+
+VALIDATE_REQUESTS = """SELECT request_id, reason IS NULL AS valid, reason FROM (
+  SELECT request_id, nullif(concat_ws('; ',
+    CASE WHEN num_users IS NOT NULL AND num_users < 0 THEN 'num_users is negative' END,
+    CASE WHEN num_items IS NULL THEN 'num_items is missing' END,
+    CASE WHEN num_items < 0 THEN 'num_items is negative' END,
+    CASE WHEN min_support IS NULL THEN 'min_support is missing' END,
+    CASE WHEN min_support < 0 THEN 'min_support is negative' END,
+    CASE WHEN min_pair_support IS NOT NULL AND min_pair_support < 0 THEN 'min_pair_support is negative' END,
+    CASE WHEN min_confidence IS NULL THEN 'min_confidence is missing' END,
+    CASE WHEN min_confidence IS NOT NULL AND (isnan(min_confidence) OR min_confidence < 0 OR min_confidence > 1)
+         THEN 'min_confidence is outside 0..1' END), '') AS reason
+  FROM mining_requests)"""
+
+REQUEST_BATCH_RULES = """WITH req AS (
+  SELECT request_id, num_users, num_items, min_support, coalesce(min_pair_support, 1) AS min_pair_support,
+         CAST(min_confidence AS DOUBLE) AS min_confidence
+  FROM mining_requests
+  WHERE (num_users IS NULL OR num_users >= 0) AND num_items >= 0 AND min_support >= 0
+    AND (min_pair_support IS NULL OR min_pair_support >= 0) AND min_confidence BETWEEN 0 AND 1),
+positions AS (
+  SELECT item_id, row_number() OVER (ORDER BY first_line, item_id) AS position
+  FROM (SELECT movie_id AS item_id, min(line_no) AS first_line FROM movies GROUP BY movie_id)),
+ritems AS (SELECT r.request_id, p.item_id FROM req r JOIN positions p ON p.position <= r.num_items),
+log AS (SELECT user_id, movie_id AS item_id, file_seq AS seq FROM ratings
+        WHERE user_id IS NOT NULL AND movie_id IS NOT NULL),
+rcut AS (SELECT ri.request_id, l.user_id, l.item_id, l.seq FROM ritems ri JOIN log l USING (item_id)),
+ranked AS (
+  SELECT request_id, user_id, row_number() OVER (PARTITION BY request_id ORDER BY min(seq), user_id) AS position
+  FROM rcut GROUP BY request_id, user_id),
+redges AS (
+  SELECT DISTINCT c.request_id, c.user_id, c.item_id
+  FROM rcut c JOIN ranked k USING (request_id, user_id) JOIN req r USING (request_id)
+  WHERE r.num_users IS NULL OR k.position <= r.num_users),
+rsupp AS (SELECT request_id, item_id, count(*) AS support FROM redges GROUP BY 1, 2),
+rpruned AS (
+  SELECT e.* FROM redges e JOIN rsupp s USING (request_id, item_id) JOIN req r USING (request_id)
+  WHERE s.support >= r.min_support),
+rpairs AS (
+  SELECT a.request_id, a.item_id AS item_a, b.item_id AS item_b, count(*) AS support
+  FROM rpruned a JOIN rpruned b ON a.request_id = b.request_id AND a.user_id = b.user_id AND a.item_id < b.item_id
+  GROUP BY 1, 2, 3),
+rdirs AS (
+  SELECT request_id, item_a AS antecedent, item_b AS consequent, support FROM rpairs
+  UNION ALL SELECT request_id, item_b, item_a, support FROM rpairs)
+SELECT d.request_id, d.antecedent, d.consequent,
+  CAST(d.support AS DOUBLE) / CAST(s.support AS DOUBLE) AS confidence, d.support
+FROM rdirs d JOIN rsupp s ON s.request_id = d.request_id AND s.item_id = d.antecedent
+JOIN req r ON r.request_id = d.request_id
+WHERE d.support >= r.min_pair_support AND s.support > 0
+  AND CAST(d.support AS DOUBLE) / CAST(s.support AS DOUBLE) >= r.min_confidence"""
+
+BRAND_CO_PURCHASE_RULES = """WITH brand_part AS (
+  SELECT p_partkey, CAST(regexp_extract(p_brand, '#([0-9]+)', 1) AS BIGINT) AS item_id, p_brand FROM part),
+items AS (
+  SELECT item_id FROM (SELECT item_id, min(p_partkey) AS first_key FROM brand_part GROUP BY item_id)
+  ORDER BY first_key, item_id LIMIT 100),
+edges AS (
+  SELECT DISTINCT o.o_custkey AS user_id, bp.item_id
+  FROM lineitem l JOIN orders o ON o.o_orderkey = l.l_orderkey JOIN brand_part bp ON bp.p_partkey = l.l_partkey
+  WHERE bp.item_id IN (SELECT item_id FROM items) AND o.o_custkey IS NOT NULL),""" + \
+    _mining().rsplit("titles AS", 1)[0] + """
+titles AS (SELECT item_id, p_brand AS title FROM brand_part QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY p_partkey DESC) = 1)
+SELECT r.antecedent, r.consequent, ta.title AS antecedent_title, tc.title AS consequent_title, r.confidence, r.support
+FROM rules r LEFT JOIN titles ta ON ta.item_id = r.antecedent LEFT JOIN titles tc ON tc.item_id = r.consequent"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import duck_connection, duck_rows, rows_of
-from cowatch.plans import movielog
+from cowatch.plans import movielog, orders
 from cowatch.plans import movielog_sql as sql
 
 CASES = {
@@ -49,13 +49,28 @@ CASES = {
     "yearly_rules": sql.YEARLY_RULES,
     "rule_drift": sql.RULE_DRIFT,
     "rule_holdout_hit_rate": sql.RULE_HOLDOUT_HIT_RATE,
+    "cohort_sweep": sql.COHORT_SWEEP,
+    "genre_rules": sql.GENRE_RULES,
+    "validate_ratings": sql.VALIDATE_RATINGS,
+    "validate_catalog": sql.VALIDATE_CATALOG,
+    "current_ratings": sql.CURRENT_RATINGS,
+    "movie_popularity": sql.MOVIE_POPULARITY,
+    "basket_size_profile": sql.BASKET_SIZE_PROFILE,
+    "validate_requests": sql.VALIDATE_REQUESTS,
+    "request_batch_rules": sql.REQUEST_BATCH_RULES,
 }
 
+OTHER_JOBS = {
+    "brand_co_purchase_rules": (orders.brand_co_purchase_rules, sql.BRAND_CO_PURCHASE_RULES),
+}
+
+TABLES = ["movies", "ratings", "mining_requests", "part", "orders", "lineitem"]
+
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def folder(request, data_root):
     path = f"{data_root}/{request.param}"
-    return path, duck_connection(path, ["movies", "ratings"])
+    return path, duck_connection(path, TABLES)
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
@@ -65,3 +80,10 @@ def test_job_matches_sql(spark, folder, name):
     want = duck_rows(con, CASES[name])
     assert len(got) == len(want)
     assert got == want
+
+
+@pytest.mark.parametrize("name", sorted(OTHER_JOBS))
+def test_other_job_matches_sql(spark, folder, name):
+    path, con = folder
+    job, query = OTHER_JOBS[name]
+    assert rows_of(job(spark, path)) == duck_rows(con, query)
