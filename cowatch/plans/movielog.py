@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from cowatch.functions.timefn import utc_timestamp, utc_year
 from cowatch.operators import cohort, encoding, mining, quality, reporting
-from cowatch.plans import mine, requests
+from cowatch.plans import ingest, mine, requests
+from cowatch.sources import uploads
 from cowatch.session import run_folder
 from cowatch.sources.tables import movie_catalog, rating_log, table
 
@@ -329,3 +330,33 @@ def request_batch_rules(spark: SparkSession, data_dir: str, out_dir: str | None
     out_dir = out_dir or run_folder(spark, "request_batch_rules")
     return requests.run_request_batch(spark, table(spark, data_dir, "mining_requests"),
                                       movie_catalog(spark, data_dir), rating_log(spark, data_dir), out_dir)
+
+
+# ---- partner uploads ---------------------------------------------------------
+
+def parse_rating_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rating rows of every valid record of every received ratings file."""
+    return uploads.parse_rating_uploads(table(spark, data_dir, "upload_lines"))
+
+
+def parse_catalog_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Film listings of every valid record of every catalog-delta file."""
+    return uploads.parse_catalog_uploads(table(spark, data_dir, "upload_lines"))
+
+
+def upload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every upload record that cannot be parsed, written to its own table."""
+    return ingest.write_quarantine(table(spark, data_dir, "upload_lines"), run_folder(spark, "upload_quarantine"))
+
+
+def merge_uploaded_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The log after merging every distinct uploaded ratings file once."""
+    return ingest.merge_uploaded_ratings(spark, table(spark, data_dir, "ratings"),
+                                         table(spark, data_dir, "upload_lines"),
+                                         out_dir or run_folder(spark, "merge_uploaded_ratings"))
+
+
+def upsert_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The current catalog after applying every catalog-delta upload."""
+    return ingest.upsert_catalog(spark, table(spark, data_dir, "movies"), table(spark, data_dir, "upload_lines"),
+                                 out_dir or run_folder(spark, "upsert_catalog"))
