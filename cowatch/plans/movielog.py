@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cowatch.functions.timefn import utc_timestamp, utc_year
-from cowatch.operators import cohort, encoding, mining, quality, reporting
+from cowatch.operators import approx, cohort, encoding, graph, itemsets, mining, quality, reporting
 from cowatch.plans import ingest, mine, requests
-from cowatch.sources import uploads
+from cowatch.sources import sinks, uploads
 from cowatch.session import run_folder
 from cowatch.sources.tables import movie_catalog, rating_log, table
 
@@ -360,3 +360,86 @@ def upsert_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """The current catalog after applying every catalog-delta upload."""
     return ingest.upsert_catalog(spark, table(spark, data_dir, "movies"), table(spark, data_dir, "upload_lines"),
                                  out_dir or run_folder(spark, "upsert_catalog"))
+
+
+# ---- itemsets of every size, graphs, estimates --------------------------------
+
+def frequent_itemsets(spark: SparkSession, data_dir: str, num_items: int = 100,
+                      min_support: int = 200) -> DataFrame:
+    """Every set of selected films held by at least ``min_support`` users."""
+    edges = _run(spark, data_dir, num_items=num_items).edges
+    return itemsets.frequent_itemsets(mining.baskets(edges), min_support)
+
+
+def multi_antecedent_rules(spark: SparkSession, data_dir: str, num_items: int = 100, min_support: int = 200,
+                           min_confidence: float = 0.8) -> DataFrame:
+    """Rules with a set of films as antecedent, from itemsets of every size."""
+    return itemsets.itemset_rules(frequent_itemsets(spark, data_dir, num_items, min_support), min_confidence)
+
+
+def rule_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters of films linked by kept rules in either direction."""
+    rules = _run(spark, data_dir).rules
+    links = rules.select(F.least("antecedent", "consequent").alias("src"),
+                         F.greatest("antecedent", "consequent").alias("dst")).distinct()
+    comps = graph.connected_components(links)
+    return comps.select(F.col("node").alias("movie_id"), "component", "size")
+
+
+def _catalog_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    known = quality.catalog_ids(table(spark, data_dir, "movies")).select(F.col("movie_id").alias("item_id"))
+    return rating_log(spark, data_dir).join(known, "item_id", "left_semi")
+
+
+def approx_item_supports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct users per rated catalog film."""
+    est = approx.approx_item_supports(_catalog_edges(spark, data_dir))
+    return est.select(F.col("item_id").alias("movie_id"), "est_users")
+
+
+def approx_pair_supports(spark: SparkSession, data_dir: str, num_items: int = 100) -> DataFrame:
+    """Estimated users per pair of selected films, for pairs above ~1/150 of the users."""
+    return approx.approx_pair_supports(_run(spark, data_dir, num_items=num_items).edges)
+
+
+def approx_top_pairs(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` most co-watched pairs over the whole catalog."""
+    return approx.top_pairs(cohort.watch_edges(_catalog_edges(spark, data_dir)), k)
+
+
+def sampled_user_rules(spark: SparkSession, data_dir: str, fraction: float = 0.5, num_items: int = 100,
+                       min_support: int = 100, min_confidence: float = 0.7) -> DataFrame:
+    """Rules mined from a hash sample of users, with supports scaled back up.
+
+    The support threshold is scaled by the sample fraction, so a rule kept
+    here is one that would likely be kept on all users.  ``support`` is the
+    estimate for all users; ``sample_support`` the count in the sample.
+    """
+    run = _run(spark, data_dir, num_items=num_items)
+    sample = approx.user_sample(run.edges, fraction)
+    scaled = max(1, int(round(min_support * fraction)))
+    rules = mining.mine_pair_rules(sample, min_support=scaled, min_confidence=min_confidence)
+    return rules.select("antecedent", "consequent", "confidence",
+                        F.round(F.col("support") / F.lit(fraction)).cast("long").alias("support"),
+                        F.col("support").alias("sample_support"))
+
+
+# ---- exports -------------------------------------------------------------------
+
+RULES_SCHEMA = ("antecedent bigint, consequent bigint, antecedent_title string, consequent_title string, "
+                "confidence double, support bigint")
+PAIRS_SCHEMA = "item_a bigint, item_b bigint, title_a string, title_b string, support bigint"
+
+
+def export_rules(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the named rules as CSV with a header and read the folder back."""
+    path = out_dir or f"{run_folder(spark, 'export_rules')}/rules_csv"
+    sinks.export_csv(mine_rules(spark, data_dir), path)
+    return sinks.read_exported_csv(spark, path, RULES_SCHEMA)
+
+
+def export_pairs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the named pairs as JSON lines and read the folder back."""
+    path = out_dir or f"{run_folder(spark, 'export_pairs')}/pairs_json"
+    sinks.export_json(named_pairs(spark, data_dir), path)
+    return sinks.read_exported_json(spark, path, PAIRS_SCHEMA)

@@ -17,12 +17,12 @@ def read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 def export_csv(df: DataFrame, path: str) -> None:
     """CSV with a header; quotes doubled inside quoted fields, nulls distinct from ''.
 
-    Every string is quoted, so leading and trailing spaces, commas, quotes
-    and line breaks survive; a null is written as an unquoted empty field
+    Fields holding commas, quotes or line breaks are quoted; leading and
+    trailing spaces are kept; a null is written as an unquoted empty field
     and an empty string as ``""``.
     """
     (df.write.mode("overwrite").option("header", True).option("escape", '"')
-       .option("quoteAll", True).option("emptyValue", '""').option("nullValue", "")
+       .option("emptyValue", '""').option("nullValue", "")
        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .csv(path))
 
