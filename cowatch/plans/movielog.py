@@ -16,6 +16,7 @@ from cowatch.functions.timefn import utc_timestamp, utc_year
 from cowatch.operators import approx, cohort, encoding, graph, itemsets, mining, quality, reporting
 from cowatch.plans import ingest, mine, requests
 from cowatch.sources import sinks, uploads
+from cowatch.streaming import incremental
 from cowatch.session import run_folder
 from cowatch.sources.tables import movie_catalog, rating_log, table
 
@@ -443,3 +444,29 @@ def export_pairs(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     path = out_dir or f"{run_folder(spark, 'export_pairs')}/pairs_json"
     sinks.export_json(named_pairs(spark, data_dir), path)
     return sinks.read_exported_json(spark, path, PAIRS_SCHEMA)
+
+
+# ---- incremental batches ---------------------------------------------------------
+
+def _incremental(spark: SparkSession, data_dir: str, num_batches: int, state_dir: str | None,
+                 rules: dict | None, name: str):
+    log = rating_log(spark, data_dir)
+    lo, hi = log.agg(F.min("seq"), F.max("seq")).first()
+    per_batch = max(1, -(-((hi or 0) - (lo or 0) + 1) // num_batches))
+    return incremental.incremental_supports(spark, movie_catalog(spark, data_dir), log,
+                                            state_dir or run_folder(spark, name),
+                                            rows_per_batch=per_batch, rule_params=rules)
+
+
+def incremental_pair_counts(spark: SparkSession, data_dir: str, num_batches: int = 8,
+                            state_dir: str | None = None) -> DataFrame:
+    """Pair supports of the first 100 films after merging the log in ``num_batches`` slices."""
+    store = _incremental(spark, data_dir, num_batches, state_dir, None, "incremental_pair_counts")
+    return store.pairs().where(F.col("support") > 0)
+
+
+def incremental_rules_refresh(spark: SparkSession, data_dir: str, num_batches: int = 8,
+                              state_dir: str | None = None) -> DataFrame:
+    """The rules table refreshed by upsert after every slice; the final version."""
+    rules = {"min_support": 100, "min_pair_support": 1, "min_confidence": 0.7}
+    return _incremental(spark, data_dir, num_batches, state_dir, rules, "incremental_rules_refresh").rules()
