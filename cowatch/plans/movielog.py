@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cowatch.functions.timefn import utc_timestamp, utc_year
-from cowatch.operators import approx, cohort, encoding, graph, itemsets, mining, quality, reporting
+from cowatch.operators import approx, cohort, encoding, graph, itemsets, learned, mining, quality, reporting
 from cowatch.plans import ingest, mine, requests
 from cowatch.sources import sinks, uploads
 from cowatch.streaming import incremental
@@ -470,3 +470,17 @@ def incremental_rules_refresh(spark: SparkSession, data_dir: str, num_batches: i
     """The rules table refreshed by upsert after every slice; the final version."""
     rules = {"min_support": 100, "min_pair_support": 1, "min_confidence": 0.7}
     return _incremental(spark, data_dir, num_batches, state_dir, rules, "incremental_rules_refresh").rules()
+
+
+# ---- learned models ---------------------------------------------------------------
+
+def implicit_factor_recommendations(spark: SparkSession, data_dir: str, num_items: int = 100,
+                                    k: int = 10) -> DataFrame:
+    """Per user, the best unwatched selected films by an implicit-feedback ALS model."""
+    return learned.implicit_recommendations(_run(spark, data_dir, num_items=num_items).cut_log, k)
+
+
+def learned_film_similarity(spark: SparkSession, data_dir: str, num_items: int = 100, k: int = 10) -> DataFrame:
+    """Per film, its nearest films by Word2Vec embeddings of watch sequences."""
+    cut = _run(spark, data_dir, num_items=num_items).cut_log
+    return learned.nearest_films(learned.film_embeddings(cut), k)
