@@ -1,10 +1,16 @@
 """Global ranking without funnelling every row through one task.
 
 A window with no ``partitionBy`` sends the whole frame to a single task.
-``global_rank`` instead range-partitions the rows on the ordering, numbers
-rows inside each range, and adds the running total of the sizes of the
-ranges before it.  Only one row per range (a few thousand at most) is ever
-gathered in one place, and that table is broadcast back.
+``global_rank`` instead cuts the leading order column into buckets at
+approximate quantiles, numbers rows inside each bucket with a window
+partitioned by bucket, and adds the running total of the sizes of the
+buckets before it.  Only one row per bucket is ever gathered in one place,
+and that table is broadcast back.  Every expression is deterministic, so
+the numbering is the same on every recomputation (after a lost executor,
+say) and Spark may reuse the plan wherever it appears twice.
+
+``first_by_position`` uses an order-and-limit instead when the cap is small,
+which Spark runs as a per-partition top-k merged in one step.
 """
 
 from __future__ import annotations
@@ -13,30 +19,60 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
+
+# Caps up to this size are taken with an order-and-limit (top-k) plan.
+SMALL_CAP = 10_000
+# Relative error of the quantiles that cut the order column into buckets.
+QUANTILE_ERROR = 0.001
+
 
-_ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
+def _bucket_count(df: DataFrame, buckets: int | None) -> int:
+    if buckets:
+        return buckets
+    return 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-def global_rank(df: DataFrame, order: Sequence[str | Column], rank_col: str = "rank",
-                num_ranges: int | None = None, by: Sequence[str] = ()) -> DataFrame:
-    """Add a 1-based position under a total order given by ``order``.
+def global_rank(df: DataFrame, order: Sequence[str], rank_col: str = "rank",
+                buckets: int | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """Add a 1-based position under the total order ``order`` (within ``by`` groups).
 
-    With ``by``, positions restart in every group.  ``order`` must be a
-    total order within a group (end it with a unique key), so the numbering
-    is the same on every recomputation, for example after an executor is
-    lost.  Rows are range-partitioned on ``(by, order)``; a group may span
-    several ranges and a range may hold several groups, so a small table of
-    per-(range, group) sizes carries the running totals.
+    ``order`` must be a total order within a group (end it with a unique
+    key).  When its first column is numeric, the bucket boundaries are computed
+    by one pass of approximate quantiles; ties of the first column never
+    straddle a boundary, so bucket order agrees with the full order.
     """
-    spark = df.sparkSession
-    if num_ranges is None:
-        num_ranges = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    cols = [F.col(c) for c in by] + [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = (df.repartitionByRange(num_ranges, *cols)
-                .sortWithinPartitions(*cols)
+    lead = order[0]
+    if not isinstance(df.schema[lead].dataType, NumericType):
+        return _rank_by_ranges(df, order, rank_col, _bucket_count(df, buckets) // 4, by)
+    n = _bucket_count(df, buckets)
+    probs = [i / n for i in range(1, n)]
+    bounds = sorted(set(df.approxQuantile(lead, probs, QUANTILE_ERROR)))
+    edges = F.array(*[F.lit(b) for b in bounds]) if bounds else F.array().cast("array<double>")
+    bucket = F.size(F.filter(edges, lambda b: b < F.col(lead).cast("double")))
+    inner = Window.partitionBy(*by, "_bucket").orderBy(*order)
+    numbered = df.withColumn("_bucket", bucket).withColumn("_row", F.row_number().over(inner))
+    sizes = numbered.groupBy(*by, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*by, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return (numbered.join(F.broadcast(offsets), [*by, "_bucket"])
+                    .withColumn(rank_col, (F.col("_offset") + F.col("_row")).cast("long"))
+                    .drop("_bucket", "_row", "_offset"))
+
+
+def _rank_by_ranges(df: DataFrame, order: Sequence[str], rank_col: str, num_ranges: int,
+                    by: Sequence[str]) -> DataFrame:
+    """Numbering for orders that lead with a non-numeric column (file positions).
+
+    Rows are range-partitioned and sorted on ``(by, order)`` and numbered in
+    partition order; a small table of per-(range, group) sizes carries the
+    running totals.
+    """
+    cols = [F.col(c) for c in (*by, *order)]
+    ranged = (df.repartitionByRange(max(num_ranges, 1), *cols).sortWithinPartitions(*cols)
                 .withColumn("_rid", F.monotonically_increasing_id()))
-    ranged = ranged.withColumn("_part", F.shiftright("_rid", _ROW_BITS)) \
-                   .withColumn("_row", F.col("_rid").bitwiseAND((1 << _ROW_BITS) - 1))
+    ranged = ranged.withColumn("_part", F.shiftright("_rid", 33)) \
+                   .withColumn("_row", F.col("_rid").bitwiseAND((1 << 33) - 1))
     keys = ["_part", *by]
     sizes = ranged.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_row0"))
     before = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -54,8 +90,10 @@ def first_by_position(df: DataFrame, key: str, seq: str, n: int | None,
     ``position``.  ``n=None`` keeps every key.
     """
     firsts = df.groupBy(key).agg(F.min(seq).alias("_first"))
-    if n is not None and n == 0:
-        return firsts.where(F.lit(False)).select(key, F.lit(0).cast("long").alias(position_col))
+    if n is not None and n <= SMALL_CAP:
+        top = firsts.orderBy("_first", key).limit(n)
+        numbered = top.withColumn(position_col, F.row_number().over(Window.orderBy("_first", key)).cast("long"))
+        return numbered.select(key, position_col)
     ranked = global_rank(firsts, ["_first", key], position_col)
     if n is not None:
         ranked = ranked.where(F.col(position_col) <= n)
@@ -64,6 +102,10 @@ def first_by_position(df: DataFrame, key: str, seq: str, n: int | None,
 
 def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int,
                     rank_col: str = "rank") -> DataFrame:
-    """Keep the first ``k`` rows of each group under ``order``, with a 1-based rank."""
+    """Keep the first ``k`` rows of each group under ``order``, with a 1-based rank.
+
+    Spark inserts a per-partition group limit before the shuffle for this
+    pattern, so a hot group is cut to ``k`` rows on every partition first.
+    """
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
