@@ -21,6 +21,8 @@ from cowatch.operators.encoding import current_titles
 from cowatch.operators.reporting import named_rules
 
 RULE_COLUMNS = ["antecedent", "consequent", "confidence", "support"]
+# Rule tables up to this many rows (about 30 bytes each) are shipped to every task.
+RULE_BROADCAST_LIMIT = 1_000_000
 
 
 @dataclass
@@ -35,6 +37,7 @@ class MiningRun:
     pairs: DataFrame      # item_a, item_b, support
     rules: DataFrame      # antecedent, consequent, confidence, support
     titles: DataFrame     # item_id, title of the selected items
+    num_items: int | None = None  # the cap on items, which bounds every per-item table
 
 
 def mining_run(catalog: DataFrame, log: DataFrame, *, num_items: int | None = 100,
@@ -53,7 +56,7 @@ def mining_run(catalog: DataFrame, log: DataFrame, *, num_items: int | None = 10
     pairs = mining.pair_counts(edges, min_support, min_pair_support, supports=supports, method=method)
     rules = mining.association_rules(pairs, supports, min_confidence)
     titles = current_titles(catalog.join(items.select("item_id"), "item_id", "left_semi"))
-    return MiningRun(items, cut, edges, supports, frequent, pairs, rules, titles)
+    return MiningRun(items, cut, edges, supports, frequent, pairs, rules, titles, num_items)
 
 
 def mine_rules(catalog: DataFrame, log: DataFrame, *, num_items: int | None = 100,
@@ -119,11 +122,14 @@ def recommend(run: MiningRun, k: int = 5) -> DataFrame:
 
     A candidate's score is its best rule confidence, and its support that of
     the best-scoring rule (the greatest if several tie).  The rules table is
-    at most (frequent items)^2 rows and is broadcast to the edges.
+    at most ``num_items^2`` rows; it is broadcast to the edges when that
+    bound is small, and joined by Spark's own choice otherwise.
     """
     check_count("k", k)
     rules = run.rules.select(F.col("antecedent").alias("item_id"), "consequent", "confidence", "support")
-    cand = (run.edges.join(F.broadcast(rules), "item_id")
+    if run.num_items is not None and run.num_items ** 2 <= RULE_BROADCAST_LIMIT:
+        rules = F.broadcast(rules)
+    cand = (run.edges.join(rules, "item_id")
                 .select("user_id", F.col("consequent").alias("movie_id"), "confidence", "support"))
     cand = cand.join(run.edges.select("user_id", F.col("item_id").alias("movie_id")),
                      ["user_id", "movie_id"], "left_anti")
