@@ -105,17 +105,21 @@ def upload_ingest_stream(spark: SparkSession, stream: DataFrame, out_dir: str) -
     """
     def ingest(batch: DataFrame, batch_id: int) -> None:
         seen = read_parquet_or_none(spark, f"{out_dir}/ingested")
-        done = None if seen is None else seen.where(F.col("b") < batch_id)
         if seen is not None and not seen.where(F.col("b") == batch_id).isEmpty():
             return
+        batch = batch.persist()
         firsts = uploads.first_copies(batch)
-        if done is not None:
-            firsts = firsts.join(done.select("fingerprint"), "fingerprint", "left_anti")
+        if seen is not None:
+            firsts = firsts.join(seen.where(F.col("b") < batch_id).select("fingerprint"), "fingerprint", "left_anti")
+        firsts = firsts.persist()
         keep = batch.join(firsts.select("upload_id"), "upload_id", "left_semi")
-        ratings, _, quarantine = uploads.parse_uploads(keep)
+        classified = uploads.classify(keep).persist()
+        ratings, _, quarantine = uploads.split_classified(classified)
         overwrite_partitions(ratings.withColumn("b", F.lit(batch_id)), f"{out_dir}/ratings", "b")
         overwrite_partitions(quarantine.withColumn("b", F.lit(batch_id)), f"{out_dir}/quarantine", "b")
         firsts.select("fingerprint", F.lit(batch_id).alias("b")).write.mode("append").parquet(f"{out_dir}/ingested")
+        for frame in (classified, firsts, batch):
+            frame.unpersist()
 
     _run(stream.writeStream.foreachBatch(ingest), f"{out_dir}/checkpoint")
     ratings = read_parquet_or_none(spark, f"{out_dir}/ratings")
