@@ -371,3 +371,10 @@ edges AS (
 titles AS (SELECT item_id, p_brand AS title FROM brand_part QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY p_partkey DESC) = 1)
 SELECT r.antecedent, r.consequent, ta.title AS antecedent_title, tc.title AS consequent_title, r.confidence, r.support
 FROM rules r LEFT JOIN titles ta ON ta.item_id = r.antecedent LEFT JOIN titles tc ON tc.item_id = r.consequent"""
+
+# Supports kept current batch by batch are never pruned: every pair of selected films.
+ALL_PAIR_SUPPORTS = _with(_cohort()) + """SELECT a.item_id AS item_a, b.item_id AS item_b, count(*) AS support
+FROM edges a JOIN edges b ON a.user_id = b.user_id AND a.item_id < b.item_id
+GROUP BY 1, 2"""
+
+DISTINCT_LOG_LINES = "SELECT DISTINCT user_id, movie_id, rating, rated_at, file_seq FROM ratings"

@@ -87,3 +87,18 @@ def test_other_job_matches_sql(spark, folder, name):
     path, con = folder
     job, query = OTHER_JOBS[name]
     assert rows_of(job(spark, path)) == duck_rows(con, query)
+
+
+STATEFUL_JOBS = {
+    "export_rules": sql.MINE_RULES,
+    "export_pairs": sql.NAMED_PAIRS_SQL,
+    "incremental_pair_counts": sql.ALL_PAIR_SUPPORTS,
+    "incremental_rules_refresh": sql.ASSOCIATION_RULES,
+}
+
+
+@pytest.mark.parametrize("name", sorted(STATEFUL_JOBS))
+def test_stateful_job_matches_sql(spark, data_root, name):
+    path = f"{data_root}/sf0.01"
+    con = duck_connection(path, ["movies", "ratings"])
+    assert rows_of(getattr(movielog, name)(spark, path)) == duck_rows(con, STATEFUL_JOBS[name])
