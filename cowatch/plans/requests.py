@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from cowatch.operators import cohort, mining
-from cowatch.functions.ranking import global_rank
+from cowatch.functions.ranking import SMALL_CAP, global_rank, top_k_per_group
 
 PARAM_COLUMNS = ["num_users", "num_items", "min_support", "min_pair_support", "min_confidence"]
 MAX_SETS_PER_PLAN = 1000
@@ -88,8 +88,18 @@ def mine_parameter_sets(catalog: DataFrame, log: DataFrame, sets: list[dict]) ->
         capped_ids = [s["set_id"] for s in capped]
         users = (edges.where(F.col("set_id").isin(capped_ids))
                       .groupBy("set_id", "user_id").agg(F.min("first_seq").alias("first_seq")))
-        keep = global_rank(users, ["first_seq", "user_id"], "position", by=["set_id"]) \
-            .where(F.col("position") <= cap).select("set_id", "user_id")
+        small = [s["set_id"] for s in capped if s["num_users"] <= SMALL_CAP]
+        large = [s["set_id"] for s in capped if s["num_users"] > SMALL_CAP]
+        kept = []
+        if small:
+            widest_cap = max(s["num_users"] for s in capped if s["num_users"] <= SMALL_CAP)
+            kept.append(top_k_per_group(users.where(F.col("set_id").isin(small)), ["set_id"],
+                                        [F.col("first_seq"), F.col("user_id")], widest_cap, "position"))
+        if large:
+            kept.append(global_rank(users.where(F.col("set_id").isin(large)), ["first_seq", "user_id"],
+                                    "position", by=["set_id"]))
+        keep = kept[0] if len(kept) == 1 else kept[0].unionByName(kept[1])
+        keep = keep.where(F.col("position") <= cap).select("set_id", "user_id")
         edges = edges.where(~F.col("set_id").isin(capped_ids)).select("set_id", "user_id", "item_id") \
             .unionByName(edges.join(keep, ["set_id", "user_id"], "left_semi").select("set_id", "user_id", "item_id"))
     else:
