@@ -48,3 +48,13 @@ def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     """Replace only the partitions present in ``df``; a rerun rewrites the same rows."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(partition_col).parquet(path))
+
+
+def export_results(df: DataFrame, path: str, fmt: str = "csv") -> None:
+    """Write pairs or rules to ``path`` as ``csv`` (with a header) or ``json`` lines."""
+    if fmt == "csv":
+        export_csv(df, path)
+    elif fmt == "json":
+        export_json(df, path)
+    else:
+        raise ValueError(f"unknown export format {fmt!r}; use 'csv' or 'json'")
