@@ -87,14 +87,17 @@ class SupportStore:
         if last is not None and batch_id <= last:
             return False
         old_edges = self.edges(last)
-        fresh = (batch_rows.select("user_id", "item_id").distinct()
-                           .join(old_edges, ["user_id", "item_id"], "left_anti")
-                           .withColumn("b", F.lit(batch_id)))
+        incoming = batch_rows.select("user_id", "item_id").distinct()
+        # Only the stored edges of this batch's users can matter; the semi join
+        # keeps the shuffle proportional to the batch, not to the whole store.
+        touched = old_edges.join(incoming.select("user_id").distinct(), "user_id", "left_semi")
+        fresh = (incoming.join(touched, ["user_id", "item_id"], "left_anti")
+                         .withColumn("b", F.lit(batch_id)))
         overwrite_partitions(fresh, f"{self.root}/edges", "b")
         new = (self.spark.read.parquet(f"{self.root}/edges")
                    .where(F.col("b") == batch_id).select("user_id", "item_id"))
 
-        earlier = old_edges.join(new.select("user_id").distinct(), "user_id", "left_semi")
+        earlier = touched
         cross = (new.join(earlier.withColumnRenamed("item_id", "_other"), "user_id")
                     .select(F.least("item_id", "_other").alias("item_a"),
                             F.greatest("item_id", "_other").alias("item_b")))
