@@ -484,3 +484,8 @@ def learned_film_similarity(spark: SparkSession, data_dir: str, num_items: int =
     """Per film, its nearest films by Word2Vec embeddings of watch sequences."""
     cut = _run(spark, data_dir, num_items=num_items).cut_log
     return learned.nearest_films(learned.film_embeddings(cut), k)
+
+
+def upload_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per received upload: kind, record counts, quarantined records, re-send of."""
+    return uploads.file_report(table(spark, data_dir, "upload_lines"))
