@@ -21,6 +21,8 @@ from cowatch.operators.encoding import current_titles
 from cowatch.operators.reporting import named_rules
 
 RULE_COLUMNS = ["antecedent", "consequent", "confidence", "support"]
+# Baskets capped at this many items are paired where they are grouped.
+SPREAD_ITEMS = 1000
 # Rule tables up to this many rows (about 30 bytes each) are shipped to every task.
 RULE_BROADCAST_LIMIT = 1_000_000
 
@@ -53,7 +55,13 @@ def mining_run(catalog: DataFrame, log: DataFrame, *, num_items: int | None = 10
     edges = cohort.watch_edges(cut)
     supports = mining.item_supports(edges)
     frequent = mining.frequent_items(supports, min_support)
-    pairs = mining.pair_counts(edges, min_support, min_pair_support, supports=supports, method=method)
+    # A basket holds at most num_items items; without a small cap one user's
+    # basket may be long, so its pairing is spread over many tasks.
+    spread = None
+    if num_items is None or num_items > SPREAD_ITEMS:
+        spread = int(catalog.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    pairs = mining.pair_counts(edges, min_support, min_pair_support, supports=supports, method=method,
+                               spread=spread)
     rules = mining.association_rules(pairs, supports, min_confidence)
     titles = current_titles(catalog.join(items.select("item_id"), "item_id", "left_semi"))
     return MiningRun(items, cut, edges, supports, frequent, pairs, rules, titles, num_items)

@@ -102,3 +102,12 @@ def test_stateful_job_matches_sql(spark, data_root, name):
     path = f"{data_root}/sf0.01"
     con = duck_connection(path, ["movies", "ratings"])
     assert rows_of(getattr(movielog, name)(spark, path)) == duck_rows(con, STATEFUL_JOBS[name])
+
+
+def test_whole_catalog_mining_matches_sql(spark, data_root):
+    path = f"{data_root}/sf0.01"
+    con = duck_connection(path, ["movies", "ratings"])
+    want = duck_rows(con, sql._with(sql._cohort(num_items=10**9), sql._mining()) +
+                     "SELECT antecedent, consequent, confidence, support FROM rules")
+    got = rows_of(movielog.association_rules(spark, path, num_items=None))
+    assert got == want and len(got) > 0
