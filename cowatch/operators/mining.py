@@ -135,7 +135,7 @@ def association_rules(pairs: DataFrame, supports: DataFrame, min_confidence: Thr
     rules = (both.join(ante, [*by, "antecedent"])
                  .where(F.col("_ante_support") > 0)
                  .withColumn("confidence",
-                             F.col("support").cast("double") / F.col("_ante_support").cast("double")))
+                             F.try_divide(F.col("support").cast("double"), F.col("_ante_support").cast("double"))))
     if isinstance(min_confidence, Column) or min_confidence > 0:
         rules = rules.where(F.col("confidence") >= min_confidence)
     return rules.select(*by, "antecedent", "consequent", "confidence", "support")
@@ -158,7 +158,7 @@ def rule_lift(rules: DataFrame, supports: DataFrame, num_users: DataFrame,
     else:
         n = num_users.select("n").scalar()
     return out.withColumn(
-        "lift", F.col("confidence") / (F.col("_cons_support").cast("double") / n.cast("double"))
+        "lift", F.try_divide(F.col("confidence"), F.try_divide(F.col("_cons_support").cast("double"), n.cast("double")))
     ).drop("_cons_support", "n")
 
 

@@ -122,7 +122,7 @@ def similar_items(run: MiningRun, k: int = 10) -> DataFrame:
     ranked = top_k_per_group(both, ["movie_id"], [F.desc("support"), F.asc("other_id")], k)
     return (ranked.join(sup, "movie_id")
                   .select("movie_id", F.col("rank").cast("int").alias("rank"), "other_id", "support",
-                          (F.col("support").cast("double") / F.col("_own").cast("double")).alias("confidence")))
+                          F.try_divide(F.col("support").cast("double"), F.col("_own").cast("double")).alias("confidence")))
 
 
 def recommend(run: MiningRun, k: int = 5) -> DataFrame:
@@ -201,6 +201,6 @@ def holdout_hit_rate(train: MiningRun, test_log: DataFrame) -> DataFrame:
                 .join(hits, ["antecedent", "consequent"], "left")
                 .withColumn("eligible", F.col("_ante") - F.col("support"))
                 .withColumn("hits", F.coalesce("hits", F.lit(0)).cast("long")))
-    rate = F.when(F.col("eligible") > 0, F.col("hits").cast("double") / F.col("eligible").cast("double"))
+    rate = F.when(F.col("eligible") > 0, F.try_divide(F.col("hits").cast("double"), F.col("eligible").cast("double")))
     return out.select("antecedent", "consequent", F.col("confidence").alias("train_confidence"),
                       "eligible", "hits", rate.alias("hit_rate"))
