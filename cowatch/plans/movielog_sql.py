@@ -378,3 +378,40 @@ FROM edges a JOIN edges b ON a.user_id = b.user_id AND a.item_id < b.item_id
 GROUP BY 1, 2"""
 
 DISTINCT_LOG_LINES = "SELECT DISTINCT user_id, movie_id, rating, rated_at, file_seq FROM ratings"
+
+# Itemsets grown one film at a time; a set is kept while at least 200 users hold all of it.
+_ITEMSETS = _with(_cohort(), """
+baskets AS (SELECT user_id, list(item_id) AS items FROM edges GROUP BY user_id),
+single AS (SELECT item_id, count(*) AS support FROM edges GROUP BY item_id HAVING count(*) >= 200),""").rstrip() + """
+, sets AS (
+  WITH RECURSIVE grow(items) AS (
+    SELECT [item_id] FROM single
+    UNION ALL
+    SELECT list_append(g.items, s.item_id) FROM grow g JOIN single s ON s.item_id > g.items[-1]
+    WHERE (SELECT count(*) FROM baskets b WHERE list_has_all(b.items, list_append(g.items, s.item_id))) >= 200)
+  SELECT items FROM grow),
+itemsets AS (
+  SELECT items, CAST(len(items) AS INTEGER) AS size,
+         (SELECT count(*) FROM baskets b WHERE list_has_all(b.items, s.items)) AS support
+  FROM sets s)
+"""
+
+FREQUENT_ITEMSETS = _ITEMSETS + "SELECT items, size, support FROM itemsets"
+
+MULTI_ANTECEDENT_RULES = _ITEMSETS + """, split AS (
+  SELECT list_filter(s.items, lambda x: x <> c.c) AS antecedent, c.c AS consequent, s.support
+  FROM itemsets s, unnest(s.items) AS c(c) WHERE s.size >= 2)
+SELECT p.antecedent, p.consequent,
+       CAST(p.support AS DOUBLE) / CAST(a.support AS DOUBLE) AS confidence, p.support
+FROM split p JOIN itemsets a ON a.items = p.antecedent
+WHERE CAST(p.support AS DOUBLE) / CAST(a.support AS DOUBLE) >= CAST(0.8 AS DOUBLE)"""
+
+RULE_GRAPH_COMPONENTS = _BASE + """, links AS (
+  SELECT antecedent AS a, consequent AS b FROM rules UNION SELECT consequent, antecedent FROM rules),
+reach AS (
+  WITH RECURSIVE walk(node, label) AS (
+    SELECT a, a FROM links
+    UNION
+    SELECT l.b, w.label FROM walk w JOIN links l ON l.a = w.node)
+  SELECT node, min(label) AS component FROM walk GROUP BY node)
+SELECT node AS movie_id, component, count(*) OVER (PARTITION BY component) AS size FROM reach"""

@@ -58,6 +58,9 @@ CASES = {
     "basket_size_profile": sql.BASKET_SIZE_PROFILE,
     "validate_requests": sql.VALIDATE_REQUESTS,
     "request_batch_rules": sql.REQUEST_BATCH_RULES,
+    "frequent_itemsets": sql.FREQUENT_ITEMSETS,
+    "multi_antecedent_rules": sql.MULTI_ANTECEDENT_RULES,
+    "rule_graph_components": sql.RULE_GRAPH_COMPONENTS,
 }
 
 OTHER_JOBS = {
