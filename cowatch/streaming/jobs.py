@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cowatch.functions.timefn import utc_date
 from cowatch.operators import cohort
 from cowatch.sources import uploads
 from cowatch.session import ensure_checkpoint_dir
@@ -91,8 +92,7 @@ def daily_count_stream(spark: SparkSession, stream: DataFrame, out_dir: str,
                             F.col("key").getField(film_key).alias("movie_id"),
                             F.col("value").getField(count_field).alias("watch_rows"))
     both = open_now if closed is None else closed.select("w", "movie_id", "watch_rows").unionByName(open_now)
-    day = F.to_date(F.convert_timezone(F.current_timezone(), F.lit("UTC"),
-                                       F.col("w.start").cast("timestamp_ntz")))
+    day = utc_date(F.col("w.start"))
     return both.select(day.alias("day"), "movie_id", F.col("watch_rows").cast("long"))
 
 
