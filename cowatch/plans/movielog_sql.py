@@ -415,3 +415,80 @@ reach AS (
     SELECT l.b, w.label FROM walk w JOIN links l ON l.a = w.node)
   SELECT node, min(label) AS component FROM walk GROUP BY node)
 SELECT node AS movie_id, component, count(*) OVER (PARTITION BY component) AS size FROM reach"""
+
+
+def _unquote(expr: str) -> str:
+    """SQL for a CSV field's value: outer quotes removed, doubled quotes made single."""
+    return (f"CASE WHEN starts_with({expr}, '\"') THEN replace({expr}[2:length({expr}) - 1], '\"\"', '\"') "
+            f"ELSE {expr} END")
+
+
+# CSV fields: a quoted field with doubled inner quotes, or a bare field without quotes.
+_Q = '"(?:[^"]|"")*"'
+_B = '[^,"]*'
+
+# Upload lines to judged records: a line starts a record when the lines before
+# it in its file hold an even number of quotes; records bind fields by header name.
+_UPLOADS = r"""WITH clean AS (
+  SELECT upload_id, file_name, line_no,
+         CASE WHEN line_no = 1 THEN regexp_replace(regexp_replace(line, '\r$', ''), '^\x{FEFF}', '')
+              ELSE regexp_replace(line, '\r$', '') END AS text
+  FROM upload_lines),
+counted AS (SELECT *, length(text) - length(replace(text, '"', '')) AS nq FROM clean),
+parity AS (
+  SELECT *, coalesce(sum(nq) OVER (PARTITION BY upload_id ORDER BY line_no
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before FROM counted),
+started AS (
+  SELECT *, max(CASE WHEN before % 2 = 0 THEN line_no END)
+              OVER (PARTITION BY upload_id ORDER BY line_no ROWS UNBOUNDED PRECEDING) AS rec_line FROM parity),
+recs AS (
+  SELECT upload_id, any_value(file_name) AS file_name, CAST(rec_line AS INTEGER) AS line_no,
+         string_agg(text, chr(10) ORDER BY line_no) AS record
+  FROM started GROUP BY upload_id, rec_line),
+body AS (
+  SELECT r.*, regexp_extract_all(',' || r.record, '(?s),(""" + _Q + r"""|[^,]*)', 1) AS fields,
+         regexp_full_match(r.record, '(?s)(?:""" + _Q + "|" + _B + "|" + r""")(?:,(?:""" + _Q + "|" + _B + r"""))*') AS well_formed
+  FROM recs r WHERE r.record <> '' AND r.line_no > 1),
+heads AS (
+  SELECT upload_id, list_transform(regexp_extract_all(',' || record, '(?s),(""" + _Q + r"""|[^,]*)', 1), lambda f: trim(f)) AS names
+  FROM recs WHERE line_no = 1),
+typed AS (
+  SELECT b.*, h.names,
+    CASE WHEN list_has_all(h.names, ['userId', 'movieId', 'rating', 'timestamp']) THEN 'ratings'
+         WHEN list_has_all(h.names, ['movieId', 'title', 'genres']) THEN 'catalog' END AS kind,
+    len(b.fields) = len(h.names) AS arity_ok
+  FROM body b JOIN heads h USING (upload_id)),
+bound AS (
+  SELECT *,
+    trim(""" + _unquote("fields[list_position(names, 'userId')]") + r""") AS u,
+    trim(""" + _unquote("fields[list_position(names, 'movieId')]") + r""") AS m,
+    trim(""" + _unquote("fields[list_position(names, 'rating')]") + r""") AS r,
+    trim(""" + _unquote("fields[list_position(names, 'timestamp')]") + r""") AS t,
+    fields[list_position(names, 'title')] AS raw_title,
+    fields[list_position(names, 'genres')] AS raw_genres
+  FROM typed),
+judged AS (
+  SELECT *,
+    CASE WHEN kind IS NULL THEN 'header matches no known file kind'
+         WHEN NOT well_formed THEN 'malformed quoting'
+         WHEN NOT arity_ok THEN 'wrong number of fields'
+         WHEN kind = 'ratings' AND (NOT regexp_full_match(u, '[0-9]+') OR TRY_CAST(u AS BIGINT) IS NULL) THEN 'bad userId'
+         WHEN NOT regexp_full_match(m, '[0-9]+') OR TRY_CAST(m AS BIGINT) IS NULL THEN 'bad movieId'
+         WHEN kind = 'ratings' AND (NOT regexp_full_match(r, '[0-9]+(\.[0-9]+)?')
+              OR TRY_CAST(r AS DOUBLE) NOT IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)) THEN 'bad rating'
+         WHEN kind = 'ratings' AND (NOT regexp_full_match(t, '[0-9]+') OR TRY_CAST(t AS BIGINT) IS NULL
+              OR TRY_CAST(t AS BIGINT) > 253402300799) THEN 'bad timestamp' END AS reason
+  FROM bound)
+"""
+
+PARSE_RATING_UPLOADS = _UPLOADS + """SELECT upload_id, line_no, CAST(u AS BIGINT) AS user_id, CAST(m AS BIGINT) AS movie_id,
+  CAST(r AS DOUBLE) AS rating, to_timestamp(CAST(t AS BIGINT)) AS rated_at
+FROM judged WHERE kind = 'ratings' AND reason IS NULL"""
+
+PARSE_CATALOG_UPLOADS = _UPLOADS + f"""SELECT upload_id, line_no, CAST(m AS BIGINT) AS movie_id,
+  CASE WHEN raw_title <> '' THEN {_unquote('raw_title')} END AS title,
+  CASE WHEN raw_genres <> '' THEN {_unquote('raw_genres')} END AS genres
+FROM judged WHERE kind = 'catalog' AND reason IS NULL"""
+
+UPLOAD_QUARANTINE = _UPLOADS + """SELECT upload_id, line_no, file_name, record AS raw, reason
+FROM judged WHERE reason IS NOT NULL"""

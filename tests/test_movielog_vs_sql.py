@@ -61,13 +61,16 @@ CASES = {
     "frequent_itemsets": sql.FREQUENT_ITEMSETS,
     "multi_antecedent_rules": sql.MULTI_ANTECEDENT_RULES,
     "rule_graph_components": sql.RULE_GRAPH_COMPONENTS,
+    "parse_rating_uploads": sql.PARSE_RATING_UPLOADS,
+    "parse_catalog_uploads": sql.PARSE_CATALOG_UPLOADS,
+    "upload_quarantine": sql.UPLOAD_QUARANTINE,
 }
 
 OTHER_JOBS = {
     "brand_co_purchase_rules": (orders.brand_co_purchase_rules, sql.BRAND_CO_PURCHASE_RULES),
 }
 
-TABLES = ["movies", "ratings", "mining_requests", "part", "orders", "lineitem"]
+TABLES = ["movies", "ratings", "mining_requests", "part", "orders", "lineitem", "upload_lines"]
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
