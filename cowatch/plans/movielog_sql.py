@@ -492,3 +492,47 @@ FROM judged WHERE kind = 'catalog' AND reason IS NULL"""
 
 UPLOAD_QUARANTINE = _UPLOADS + """SELECT upload_id, line_no, file_name, record AS raw, reason
 FROM judged WHERE reason IS NOT NULL"""
+
+# Received files compared by name and full content; the earliest copy of each is kept.
+_FILES = _UPLOADS.rstrip() + """,
+files AS (
+  SELECT upload_id, any_value(file_name) AS file_name, any_value(received_at) AS received_at, count(*) AS lines,
+         string_agg(CAST(line_no AS VARCHAR) || ':' || line, chr(10) ORDER BY line_no) AS content
+  FROM upload_lines GROUP BY upload_id),
+copies AS (
+  SELECT upload_id, first_value(upload_id) OVER (PARTITION BY file_name, content ORDER BY received_at, upload_id) AS first_id
+  FROM files),
+upload_ratings AS (
+  SELECT upload_id, line_no, CAST(u AS BIGINT) AS user_id, CAST(m AS BIGINT) AS movie_id, CAST(r AS DOUBLE) AS rating,
+         to_timestamp(CAST(t AS BIGINT)) AS rated_at
+  FROM judged WHERE kind = 'ratings' AND reason IS NULL)
+"""
+
+STREAM_UPLOAD_INGEST = _FILES + """SELECT * FROM upload_ratings
+WHERE upload_id IN (SELECT upload_id FROM copies WHERE first_id = upload_id)"""
+
+MERGE_UPLOADED_RATINGS = _FILES + """SELECT user_id, movie_id, rating, rated_at, 'log' AS source
+FROM (SELECT DISTINCT user_id, movie_id, rating, rated_at, file_seq FROM ratings)
+UNION ALL
+SELECT user_id, movie_id, rating, rated_at, 'upload' AS source FROM upload_ratings
+WHERE upload_id IN (SELECT upload_id FROM copies WHERE first_id = upload_id)"""
+
+UPSERT_CATALOG = _FILES + f"""SELECT movie_id, title, genres FROM (
+  SELECT movie_id, title, genres, 0 AS stage, CAST(NULL AS TIMESTAMPTZ) AS received_at, CAST(NULL AS BIGINT) AS upload_id,
+         line_no FROM movies
+  UNION ALL
+  SELECT CAST(j.m AS BIGINT), CASE WHEN j.raw_title <> '' THEN {_unquote('j.raw_title')} END,
+         CASE WHEN j.raw_genres <> '' THEN {_unquote('j.raw_genres')} END, 1, f.received_at, j.upload_id, j.line_no
+  FROM judged j JOIN files f USING (upload_id) WHERE j.kind = 'catalog' AND j.reason IS NULL)
+QUALIFY row_number() OVER (PARTITION BY movie_id
+                           ORDER BY stage DESC, received_at DESC, upload_id DESC, line_no DESC) = 1"""
+
+UPLOAD_FILE_REPORT = _FILES + """SELECT f.upload_id, f.file_name, f.received_at,
+  CASE WHEN list_has_all(h.names, ['userId', 'movieId', 'rating', 'timestamp']) THEN 'ratings'
+       WHEN list_has_all(h.names, ['movieId', 'title', 'genres']) THEN 'catalog' END AS kind,
+  f.lines,
+  (SELECT count(*) FROM judged j WHERE j.upload_id = f.upload_id) AS records,
+  (SELECT count(*) FROM judged j WHERE j.upload_id = f.upload_id AND j.reason IS NULL) AS valid_records,
+  (SELECT count(*) FROM judged j WHERE j.upload_id = f.upload_id AND j.reason IS NOT NULL) AS quarantined,
+  CASE WHEN c.first_id <> f.upload_id THEN c.first_id END AS resent_of
+FROM files f JOIN copies c USING (upload_id) LEFT JOIN heads h USING (upload_id)"""

@@ -64,6 +64,7 @@ CASES = {
     "parse_rating_uploads": sql.PARSE_RATING_UPLOADS,
     "parse_catalog_uploads": sql.PARSE_CATALOG_UPLOADS,
     "upload_quarantine": sql.UPLOAD_QUARANTINE,
+    "upload_file_report": sql.UPLOAD_FILE_REPORT,
 }
 
 OTHER_JOBS = {
@@ -100,13 +101,15 @@ STATEFUL_JOBS = {
     "export_pairs": sql.NAMED_PAIRS_SQL,
     "incremental_pair_counts": sql.ALL_PAIR_SUPPORTS,
     "incremental_rules_refresh": sql.ASSOCIATION_RULES,
+    "merge_uploaded_ratings": sql.MERGE_UPLOADED_RATINGS,
+    "upsert_catalog": sql.UPSERT_CATALOG,
 }
 
 
 @pytest.mark.parametrize("name", sorted(STATEFUL_JOBS))
 def test_stateful_job_matches_sql(spark, data_root, name):
     path = f"{data_root}/sf0.01"
-    con = duck_connection(path, ["movies", "ratings"])
+    con = duck_connection(path, ["movies", "ratings", "upload_lines"])
     assert rows_of(getattr(movielog, name)(spark, path)) == duck_rows(con, STATEFUL_JOBS[name])
 
 
