@@ -1,7 +1,9 @@
 """Jobs over a film catalog and rating log stored as Parquet tables.
 
-A data folder holds ``movies.parquet`` (line_no, movie_id, title, genres)
-and ``ratings.parquet`` (user_id, movie_id, rating, rated_at, file_seq).
+A data folder holds ``movies.parquet`` (line_no, movie_id, title, genres),
+``ratings.parquet`` (user_id, movie_id, rating, rated_at, file_seq),
+``upload_lines.parquet`` (raw partner CSV lines) and
+``mining_requests.parquet`` (requested mining runs).
 Each function here takes ``(spark, data_dir)`` and returns the lazy result
 of one job, with the parameters as keyword defaults; the columns use the
 film vocabulary (``movie_id``, ``file_seq``) of those tables.
