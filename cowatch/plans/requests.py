@@ -55,59 +55,97 @@ def parameter_sets(requests: DataFrame) -> DataFrame:
     return p.join(s, same, "left").select("p.request_id", "s.set_id", *[F.col(f"p.{c}") for c in PARAM_COLUMNS])
 
 
-def _lookup(sets: list[dict], key: str) -> F.Column:
+def _lookup(rows: list[dict], value: str, key: str = "set_id") -> F.Column:
+    """``value`` of the row whose ``key`` equals the frame's ``key`` column, from a literal map."""
     pairs = []
-    for s in sets:
-        pairs += [F.lit(s["set_id"]), F.lit(s[key])]
-    return F.element_at(F.create_map(*pairs), F.col("set_id"))
+    for r in rows:
+        pairs += [F.lit(r[key]), F.lit(r[value])]
+    return F.element_at(F.create_map(*pairs), F.col(key))
+
+
+def _cohort_edges(catalog: DataFrame, log: DataFrame, cohorts: list[dict]) -> DataFrame:
+    """``cohort_id, user_id, item_id``: the distinct edges of every cohort.
+
+    A cohort is a film range (``num_items``) and a user cap (``num_users``).
+    Each (user, film) pair of the log is reduced once to its first position,
+    then copied into the cohorts whose film range holds the film; capped
+    cohorts keep the users with the smallest first positions.
+    """
+    widest = max(c["num_items"] for c in cohorts)
+    ranked = cohort.first_items(catalog, widest)
+    member = F.filter(
+        F.array(*[F.struct(F.lit(c["cohort_id"]).alias("cohort_id"), F.lit(c["num_items"]).alias("n"))
+                  for c in cohorts]),
+        lambda c: c["n"] >= F.col("position"))
+    cohort_items = ranked.select("item_id", F.explode(member).alias("_c")) \
+                         .select("item_id", F.col("_c.cohort_id").alias("cohort_id"))
+
+    cut = cohort.restrict_items(log, ranked, bounded=widest)
+    firsts = cut.groupBy("user_id", "item_id").agg(F.min("seq").alias("first_seq"))
+    edges = firsts.join(F.broadcast(cohort_items) if widest * len(cohorts) <= cohort.BROADCAST_ID_LIMIT
+                        else cohort_items, "item_id")
+
+    capped = [c for c in cohorts if c["num_users"] is not None]
+    if not capped:
+        return edges.select("cohort_id", "user_id", "item_id")
+    cap = _lookup(capped, "num_users", "cohort_id")
+    capped_ids = [c["cohort_id"] for c in capped]
+    users = (edges.where(F.col("cohort_id").isin(capped_ids))
+                  .groupBy("cohort_id", "user_id").agg(F.min("first_seq").alias("first_seq")))
+    small = [c["cohort_id"] for c in capped if c["num_users"] <= SMALL_CAP]
+    large = [c["cohort_id"] for c in capped if c["num_users"] > SMALL_CAP]
+    kept = []
+    if small:
+        widest_cap = max(c["num_users"] for c in capped if c["num_users"] <= SMALL_CAP)
+        kept.append(top_k_per_group(users.where(F.col("cohort_id").isin(small)), ["cohort_id"],
+                                    [F.col("first_seq"), F.col("user_id")], widest_cap, "position"))
+    if large:
+        kept.append(global_rank(users.where(F.col("cohort_id").isin(large)), ["first_seq", "user_id"],
+                                "position", by=["cohort_id"]))
+    keep = kept[0] if len(kept) == 1 else kept[0].unionByName(kept[1])
+    keep = keep.where(F.col("position") <= cap).select("cohort_id", "user_id")
+    uncapped = edges.where(~F.col("cohort_id").isin(capped_ids)).select("cohort_id", "user_id", "item_id")
+    return uncapped.unionByName(
+        edges.join(keep, ["cohort_id", "user_id"], "left_semi").select("cohort_id", "user_id", "item_id"))
 
 
 def mine_parameter_sets(catalog: DataFrame, log: DataFrame, sets: list[dict]) -> DataFrame:
-    """Rules of every parameter set in one plan: ``set_id`` plus the rule columns."""
+    """Rules of every parameter set in one plan: ``set_id`` plus the rule columns.
+
+    Sets with the same film range and user cap form one cohort: its edges
+    are built once and its pairs counted once, over the films frequent at
+    the lowest support threshold among its sets.  Each set then keeps the
+    pairs of films frequent at its own threshold; a pair's count does not
+    depend on the pruning, so this equals mining every set on its own.
+    """
     spark = catalog.sparkSession
     sets = [s for s in sets if s["num_items"] > 0]
     if not sets:
         return spark.createDataFrame([], "set_id bigint, antecedent bigint, consequent bigint, "
                                          "confidence double, support bigint")
-    widest = max(s["num_items"] for s in sets)
-    ranked = cohort.first_items(catalog, widest)
-    member = F.filter(
-        F.array(*[F.struct(F.lit(s["set_id"]).alias("set_id"), F.lit(s["num_items"]).alias("n")) for s in sets]),
-        lambda s: s["n"] >= F.col("position"))
-    set_items = ranked.select("item_id", F.explode(member).alias("_s")) \
-                      .select("item_id", F.col("_s.set_id").alias("set_id"))
-
-    cut = cohort.restrict_items(log, ranked, bounded=widest)
-    firsts = cut.groupBy("user_id", "item_id").agg(F.min("seq").alias("first_seq"))
-    edges = firsts.join(F.broadcast(set_items) if widest * len(sets) <= cohort.BROADCAST_ID_LIMIT
-                        else set_items, "item_id")
-
-    capped = [s for s in sets if s["num_users"] is not None]
-    if capped:
-        cap = _lookup(capped, "num_users")
-        capped_ids = [s["set_id"] for s in capped]
-        users = (edges.where(F.col("set_id").isin(capped_ids))
-                      .groupBy("set_id", "user_id").agg(F.min("first_seq").alias("first_seq")))
-        small = [s["set_id"] for s in capped if s["num_users"] <= SMALL_CAP]
-        large = [s["set_id"] for s in capped if s["num_users"] > SMALL_CAP]
-        kept = []
-        if small:
-            widest_cap = max(s["num_users"] for s in capped if s["num_users"] <= SMALL_CAP)
-            kept.append(top_k_per_group(users.where(F.col("set_id").isin(small)), ["set_id"],
-                                        [F.col("first_seq"), F.col("user_id")], widest_cap, "position"))
-        if large:
-            kept.append(global_rank(users.where(F.col("set_id").isin(large)), ["first_seq", "user_id"],
-                                    "position", by=["set_id"]))
-        keep = kept[0] if len(kept) == 1 else kept[0].unionByName(kept[1])
-        keep = keep.where(F.col("position") <= cap).select("set_id", "user_id")
-        edges = edges.where(~F.col("set_id").isin(capped_ids)).select("set_id", "user_id", "item_id") \
-            .unionByName(edges.join(keep, ["set_id", "user_id"], "left_semi").select("set_id", "user_id", "item_id"))
-    else:
-        edges = edges.select("set_id", "user_id", "item_id")
-
-    return mining.mine_pair_rules(edges, min_support=_lookup(sets, "min_support"),
-                                  min_pair_support=_lookup(sets, "min_pair_support"),
-                                  min_confidence=_lookup(sets, "min_confidence"), by=["set_id"])
+    groups: dict[tuple, list[dict]] = {}
+    for s in sets:
+        groups.setdefault((s["num_items"], s["num_users"]), []).append(s)
+    cohorts = [{"cohort_id": min(m["set_id"] for m in members), "num_items": key[0], "num_users": key[1],
+                "min_support": min(m["min_support"] for m in members),
+                "members": [m["set_id"] for m in members]}
+               for key, members in groups.items()]
+
+    edges = _cohort_edges(catalog, log, cohorts)
+    supports = mining.item_supports(edges, ["cohort_id"])
+    pairs = mining.pair_counts(edges, min_support=_lookup(cohorts, "min_support", "cohort_id"),
+                               by=["cohort_id"], supports=supports)
+
+    to_sets = F.explode(_lookup(cohorts, "members", "cohort_id")).alias("set_id")
+    set_supports = supports.select(to_sets, "item_id", "support")
+    set_pairs = pairs.select(to_sets, "item_a", "item_b", "support")
+    frequent = mining.frequent_items(set_supports, _lookup(sets, "min_support")).select("set_id", "item_id")
+    if len(sets) * max(s["num_items"] for s in sets) <= cohort.BROADCAST_ID_LIMIT:
+        frequent = F.broadcast(frequent)
+    set_pairs = (set_pairs.join(frequent.withColumnRenamed("item_id", "item_a"), ["set_id", "item_a"], "left_semi")
+                          .join(frequent.withColumnRenamed("item_id", "item_b"), ["set_id", "item_b"], "left_semi")
+                          .where(F.col("support") >= _lookup(sets, "min_pair_support")))
+    return mining.association_rules(set_pairs, set_supports, _lookup(sets, "min_confidence"), by=["set_id"])
 
 
 def batch_rules(requests: DataFrame, catalog: DataFrame, log: DataFrame) -> DataFrame:
