@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 from cowatch.functions.ranking import global_rank
 
 
-def dense_index(keys: DataFrame, key_col: str, idx_col: str, idx_type: str = "long") -> DataFrame:
-    """Number distinct ``key_col`` values from 0 in ascending order.
+def dense_index(keys: DataFrame, key_col: str, idx_col: str | None = None, idx_type: str = "long") -> DataFrame:
+    """Number distinct ``key_col`` values from 0 in ascending order, as ``idx_col``.
+
+    ``idx_col`` defaults to the key's name with ``_id`` replaced by ``_idx``.
 
     The index of a key is the count of keys smaller than it.  Ranking runs
     over range partitions, so it holds for any number of keys.
     """
+    idx_col = idx_col or (key_col[:-3] if key_col.endswith("_id") else key_col) + "_idx"
     distinct = keys.select(key_col).where(F.col(key_col).isNotNull()).distinct()
     ranked = global_rank(distinct, [key_col], "_pos")
     return ranked.select(key_col, (F.col("_pos") - 1).cast(idx_type).alias(idx_col))

@@ -35,7 +35,7 @@ def item_supports_from_baskets(baskets: DataFrame, by: Sequence[str] = ()) -> Da
     return item_supports(flat, by)
 
 
-def frequent_items(supports: DataFrame, min_support: Threshold) -> DataFrame:
+def frequent_items(supports: DataFrame, min_support: Threshold = 100) -> DataFrame:
     """Items with ``support >= min_support`` (inclusive)."""
     return supports.where(F.col("support") >= min_support)
 

@@ -89,7 +89,10 @@ def top_rules(named: DataFrame, k: int = 20) -> DataFrame:
                       "antecedent", "consequent", label.alias("label"), "confidence", "support")
 
 
-def preview(df: DataFrame, keys: list[str], n: int = 10) -> DataFrame:
-    """The first ``n`` rows ordered by ``keys``: a quick look, not a ranking."""
+def preview(df: DataFrame, n: int = 10, keys: list[str] | None = None) -> DataFrame:
+    """The first ``n`` rows ordered by ``keys`` (default: the first two columns, the ids).
+
+    A quick look, not a ranking.
+    """
     _check_n("n", n)
-    return df.orderBy(*keys).limit(n)
+    return df.orderBy(*(keys or df.columns[:2])).limit(n)

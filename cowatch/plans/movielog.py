@@ -176,12 +176,12 @@ def named_rules(spark: SparkSession, data_dir: str, **params) -> DataFrame:
 
 def preview_pairs(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The first ``n`` named pairs by id."""
-    return reporting.preview(named_pairs(spark, data_dir), ["item_a", "item_b"], n)
+    return reporting.preview(named_pairs(spark, data_dir), n, ["item_a", "item_b"])
 
 
 def preview_rules(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The first ``n`` named rules by id."""
-    return reporting.preview(named_rules(spark, data_dir), ["antecedent", "consequent"], n)
+    return reporting.preview(named_rules(spark, data_dir), n, ["antecedent", "consequent"])
 
 
 def describe_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
