@@ -151,19 +151,26 @@ def recommend(run: MiningRun, k: int = 5) -> DataFrame:
 
 def grouped_rules(catalog: DataFrame, log: DataFrame, group: F.Column, group_name: str, *,
                   num_items: int | None = 100, min_support: int = 20, min_pair_support: int = 1,
-                  min_confidence: float = 0.7) -> DataFrame:
+                  min_confidence: float = 0.7, with_lift: bool = False) -> DataFrame:
     """Rules mined separately per value of ``group`` over one item selection.
 
     ``group`` is an expression over log columns (for example the year of
-    rating time); edges are distinct within a group.
+    rating time); edges are distinct within a group.  ``with_lift`` adds the
+    lift of each rule within its group, against the group's users.
     """
     check_mining_params(num_items=num_items, min_support=min_support,
                         min_pair_support=min_pair_support, min_confidence=min_confidence)
     items = cohort.first_items(catalog, num_items)
     cut = cohort.restrict_items(log, items, bounded=num_items).withColumn(group_name, group)
     edges = cohort.watch_edges(cut, by=[group_name])
-    return mining.mine_pair_rules(edges, min_support=min_support, min_pair_support=min_pair_support,
-                                  min_confidence=min_confidence, by=[group_name])
+    supports = mining.item_supports(edges, [group_name])
+    pairs = mining.pair_counts(edges, min_support, min_pair_support, [group_name], supports=supports)
+    rules = mining.association_rules(pairs, supports, min_confidence, [group_name])
+    if not with_lift:
+        return rules
+    users = edges.groupBy(group_name).agg(F.countDistinct("user_id").alias("n"))
+    return mining.rule_lift(rules, supports, users, by=[group_name]) \
+        .select(group_name, *RULE_COLUMNS, "lift")
 
 
 def compare_rules(before: DataFrame, after: DataFrame) -> DataFrame:

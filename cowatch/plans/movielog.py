@@ -250,6 +250,14 @@ def yearly_rules(spark: SparkSession, data_dir: str, num_items: int = 100, min_s
                               min_support=min_support, min_confidence=min_confidence)
 
 
+def yearly_rule_lift(spark: SparkSession, data_dir: str, num_items: int = 100, min_support: int = 20,
+                     min_confidence: float = 0.7) -> DataFrame:
+    """The yearly rules with lift against that year's users, to tell yearly affinity from popularity."""
+    return mine.grouped_rules(movie_catalog(spark, data_dir), _log_with_time(spark, data_dir),
+                              utc_year("rated_at"), "year", num_items=num_items, min_support=min_support,
+                              min_confidence=min_confidence, with_lift=True)
+
+
 def rule_drift(spark: SparkSession, data_dir: str, year_before: int = 2023,
                year_after: int = 2024) -> DataFrame:
     """How the yearly rules changed from one year to another."""

@@ -212,6 +212,11 @@ yrules AS (
 
 YEARLY_RULES = _yearly() + "SELECT year, antecedent, consequent, confidence, support FROM yrules"
 
+YEARLY_RULE_LIFT = _yearly() + """SELECT r.year, r.antecedent, r.consequent, r.confidence, r.support,
+  r.confidence / (CAST(s.support AS DOUBLE)
+                  / CAST((SELECT count(DISTINCT user_id) FROM yedges y WHERE y.year = r.year) AS DOUBLE)) AS lift
+FROM yrules r JOIN ysupp s ON s.year = r.year AND s.item_id = r.consequent"""
+
 RULE_DRIFT = _yearly() + """SELECT coalesce(b.antecedent, a.antecedent) AS antecedent,
   coalesce(b.consequent, a.consequent) AS consequent,
   b.confidence AS confidence_before, a.confidence AS confidence_after,

@@ -48,6 +48,7 @@ CASES = {
     "recommend_from_rules": sql.RECOMMEND_FROM_RULES,
     "yearly_rules": sql.YEARLY_RULES,
     "rule_drift": sql.RULE_DRIFT,
+    "yearly_rule_lift": sql.YEARLY_RULE_LIFT,
     "rule_holdout_hit_rate": sql.RULE_HOLDOUT_HIT_RATE,
     "cohort_sweep": sql.COHORT_SWEEP,
     "genre_rules": sql.GENRE_RULES,
