@@ -38,3 +38,35 @@ def test_brand_job_prunes_order_columns(spark, data_root):
     for line in plan.splitlines():
         if "orders.parquet" in line:
             assert "o_totalprice" not in line.split("ReadSchema:")[1]
+
+
+def _single_partition_inputs(plan: str) -> list[str]:
+    """For each single-partition exchange, the first aggregate, limit or scan below it."""
+    lines = plan.splitlines()
+    found = []
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" not in line:
+            continue
+        for below in lines[i + 1:]:
+            if any(k in below for k in ("HashAggregate", "TakeOrderedAndProject", "GlobalLimit", "LocalLimit",
+                                        "FileScan", "Scan ")):
+                found.append(below.strip())
+                break
+    return found
+
+
+@pytest.mark.parametrize("name,params", [
+    ("first_users", {"num_users": 20_000}),
+    ("user_dense_index", {}),
+    ("mine_rules", {"num_users": 20_000}),
+    ("cohort_sweep", {}),
+    ("request_batch_rules", {}),
+    ("top_rules", {}),
+])
+def test_no_single_task_step_over_raw_rows(spark, data_root, name, params):
+    df = getattr(movielog, name)(spark, f"{data_root}/sf0.01", **params)
+    df.collect()
+    for below in _single_partition_inputs(_plan(df)):
+        small = ("TakeOrderedAndProject" in below or "Limit" in below
+                 or "HashAggregate(keys=[_bucket" in below or "HashAggregate(keys=[]" in below)
+        assert small, below
