@@ -225,6 +225,18 @@ def cohort_sweep(spark: SparkSession, data_dir: str, sizes=(250, 500, 1000, 2000
                              num_items=num_items, min_support=min_support, min_confidence=min_confidence)
 
 
+def cohort_sweep_named(spark: SparkSession, data_dir: str, sizes=(250, 500, 1000, 2000), num_items: int = 20,
+                       min_support: int = 10, min_confidence: float = 0.7) -> DataFrame:
+    """The cohort sweep with both titles and the number of rules kept at each cohort size."""
+    catalog = movie_catalog(spark, data_dir)
+    sweep = mine.cohort_sweep(catalog, rating_log(spark, data_dir), sizes, num_items=num_items,
+                              min_support=min_support, min_confidence=min_confidence)
+    titles = encoding.current_titles(catalog.join(cohort.first_items(catalog, num_items), "item_id", "left_semi"))
+    named = reporting.named_rules(sweep, titles, by=("num_users",))
+    counts = sweep.groupBy("num_users").agg(F.count(F.lit(1)).alias("rules_in_cohort"))
+    return named.join(counts, "num_users")
+
+
 # ---- analyses built on the rules -------------------------------------------
 
 def rule_lift(spark: SparkSession, data_dir: str) -> DataFrame:

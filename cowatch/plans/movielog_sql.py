@@ -541,3 +541,11 @@ UPLOAD_FILE_REPORT = _FILES + """SELECT f.upload_id, f.file_name, f.received_at,
   (SELECT count(*) FROM judged j WHERE j.upload_id = f.upload_id AND j.reason IS NOT NULL) AS quarantined,
   CASE WHEN c.first_id <> f.upload_id THEN c.first_id END AS resent_of
 FROM files f JOIN copies c USING (upload_id) LEFT JOIN heads h USING (upload_id)"""
+
+COHORT_SWEEP_NAMED = """WITH sweep AS (""" + COHORT_SWEEP + """),
+titles AS (
+  SELECT movie_id AS item_id, title FROM movies
+  QUALIFY row_number() OVER (PARTITION BY movie_id ORDER BY line_no DESC) = 1)
+SELECT w.num_users, w.antecedent, w.consequent, ta.title AS antecedent_title, tc.title AS consequent_title,
+       w.confidence, w.support, count(*) OVER (PARTITION BY w.num_users) AS rules_in_cohort
+FROM sweep w LEFT JOIN titles ta ON ta.item_id = w.antecedent LEFT JOIN titles tc ON tc.item_id = w.consequent"""

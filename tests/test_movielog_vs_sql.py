@@ -51,6 +51,7 @@ CASES = {
     "yearly_rule_lift": sql.YEARLY_RULE_LIFT,
     "rule_holdout_hit_rate": sql.RULE_HOLDOUT_HIT_RATE,
     "cohort_sweep": sql.COHORT_SWEEP,
+    "cohort_sweep_named": sql.COHORT_SWEEP_NAMED,
     "genre_rules": sql.GENRE_RULES,
     "validate_ratings": sql.VALIDATE_RATINGS,
     "validate_catalog": sql.VALIDATE_CATALOG,
