@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cowatch.llm import perplexity, quality, toxicity
+from cowatch.llm import decontaminate, jaccard_join, perplexity, quality, segmentation, toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -33,3 +36,31 @@ def toxicity_of_documents(spark: SparkSession, data_dir: str, threshold: float =
     documents = table(spark, data_dir, "documents").select("doc_id", "text")
     chain = toxicity.fit_chain(documents, toxicity_labels(table(spark, data_dir, "labels")), ("junk", "toxic"))
     return toxicity.score_toxicity(documents, chain).withColumn("toxic", F.col("p_toxic") >= threshold)
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's near-duplicate group at similarity 0.8 or more of five-word shingles, and its number of links."""
+    return jaccard_join.near_duplicates(table(spark, data_dir, "documents"))
+
+
+def contamination_report(found: DataFrame) -> DataFrame:
+    """Per document: words, words in benchmark windows, and a digest of the items they come from."""
+    items = F.array_sort(F.array_distinct(F.transform("hits", lambda h: h.item_id.cast("string"))))
+    return found.select("doc_id", "n_words", decontaminate.words_hit().alias("n_hit"), F.size(items).cast("long").alias("n_items"),
+                        F.sha2(F.array_join(items, ",").cast("binary"), 256).alias("items_sha256"), (F.size("hits") > 0).alias("contaminated"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents repeat ten or more consecutive words of a benchmark item, and how much of them."""
+    documents = table(spark, data_dir, "documents").select("doc_id", "text")
+    return contamination_report(decontaminate.find_benchmark_text(documents, table(spark, data_dir, "benchmark")))
+
+
+def piece_model(folder: str | None = None) -> bytes:
+    """The SentencePiece vocabulary file in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+
+
+def segmented_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's four best segmentations into vocabulary pieces, and whether they decode to its text."""
+    return segmentation.encode_texts(table(spark, data_dir, "documents").select("doc_id", "text"), piece_model())
