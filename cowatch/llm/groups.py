@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cowatch.operators.graph import connected_components
 from cowatch.session import run_folder
 
 
@@ -68,3 +69,51 @@ def joined_labels(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarra
         if np.array_equal(new, labels):
             return labels
         labels = new
+
+
+LINKS = "src {0}, links long, dst {0}"
+
+
+def link_summary(alike: np.ndarray, left: np.ndarray, right: np.ndarray, same_block: bool,
+                 copies: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Linked positions of a group, how many rows each links to, and one position that each is connected with.
+
+    ``alike[i, j]`` says whether ``left[i]`` and ``right[j]`` are linked;
+    ``copies`` weighs each position.
+    """
+    n = len(copies)
+    counts = np.zeros(n, np.int64)
+    if same_block:
+        np.fill_diagonal(alike, False)
+    else:
+        counts[right] += alike.T @ copies[left]
+    counts[left] += alike @ copies[right]
+    labels, none = np.arange(n, dtype=np.int32), np.int32(n)
+    while True:
+        new = labels.copy()
+        new[left] = np.minimum(new[left], np.where(alike, new[right][None, :], none).min(1))
+        new[right] = np.minimum(new[right], np.where(alike, new[left][:, None], none).min(0))
+        if np.array_equal(new, labels):
+            break
+        labels = new
+    linked = np.flatnonzero(counts)
+    return linked, counts[linked], labels[linked]
+
+
+def with_components(members: DataFrame, classes: DataFrame, links: DataFrame, identity: str) -> DataFrame:
+    """Add ``n_links``, ``component_id`` and ``kept`` to ``members`` (``identity``, ``class``).
+
+    ``classes`` has one row for each class of equal members: ``class``, the
+    least ``identity`` and the number of ``copies``.  ``links`` are link
+    summaries between classes.  Members without a class link with nothing.
+    """
+    counts = links.groupBy(F.col("src").alias("class")).agg(F.sum("links").alias("links"))
+    reached = connected_components(links.where("src <> dst").select("src", "dst")).select(F.col("node").alias("class"), "component")
+    per_class = (classes.select("class", identity, "copies").join(reached, "class", "left").join(counts, "class", "left")
+                        .select("class", F.coalesce("component", "class").alias("component"), identity,
+                                (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
+    least = per_class.groupBy("component").agg(F.min(identity).alias("component_id"))
+    of_class = per_class.join(least, "component").select("class", "n_links", "component_id")
+    return (members.join(of_class, "class", "left")
+                   .select(identity, F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", identity).alias("component_id"))
+                   .withColumn("kept", F.col(identity).eqNullSafe(F.col("component_id"))))

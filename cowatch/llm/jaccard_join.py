@@ -26,12 +26,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cowatch.llm import tokens
-from cowatch.llm.groups import in_block_pairs, joined_labels, runs, stored, whole_groups
+from cowatch.llm.groups import LINKS, in_block_pairs, joined_labels, link_summary, runs, stored, whole_groups, with_components
 from cowatch.operators.graph import connected_components
 
 HASHES, BAND, STEP = 96, 4, 16
 #: Bounds of what meets in one task: signatures in a bucket's block, texts and shingles in a verified block.
-BUCKET_BLOCK, TEXT_BLOCK, SHINGLE_BLOCK = 4_000, 2_000, 1_000_000
+BUCKET_BLOCK, TEXT_BLOCK, SHINGLE_BLOCK = 16_000, 3_000, 1_000_000
 _random = np.random.default_rng(80)
 _FACTORS = _random.integers(1, 2**32, HASHES, dtype=np.uint32) | np.uint32(1)
 _SHIFTS = _random.integers(0, 2**32, HASHES, dtype=np.uint32)
@@ -181,8 +181,10 @@ def similar_pairs(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, t
         held = np.zeros((len(sets), width), np.float32)
         held[owner[part], element[part] - at] = 1
         both += held[left] @ held[right].T
-    union = sizes[left][:, None] + sizes[right][None, :] - both
-    return both.astype(np.float64) >= threshold * union - 1e-9
+    alike = np.empty(both.shape, bool)
+    for i, row in enumerate(both):
+        alike[i] = row >= threshold / (1 + threshold) * (sizes[left[i]] + sizes[right]) - 1e-6
+    return alike
 
 
 def _verify(threshold: float):
@@ -202,25 +204,10 @@ def _verify(threshold: float):
                 if not len(left) or not len(right):
                     continue
                 alike = similar_pairs(sets, left, right, threshold)
-                same = low[a] == high[a]
-                if same:
-                    np.fill_diagonal(alike, False)
-                counts = np.zeros(b - a, np.int64)
-                counts[left] += alike @ copies[a:b][right]
-                if not same:
-                    counts[right] += alike.T @ copies[a:b][left]
-                labels = np.arange(b - a)
-                while True:
-                    new = labels.copy()
-                    new[left] = np.minimum(new[left], np.where(alike, new[right][None, :], b - a).min(1))
-                    new[right] = np.minimum(new[right], np.where(alike, new[left][:, None], b - a).min(0))
-                    if np.array_equal(new, labels):
-                        break
-                    labels = new
-                linked = np.flatnonzero(counts)
+                linked, counts, other = link_summary(alike, left, right, low[a] == high[a], copies[a:b])
                 rows.append(a + linked)
-                links.append(counts[linked])
-                to.append(a + labels[linked])
+                links.append(counts)
+                to.append(a + other)
             if rows:
                 yield pa.RecordBatch.from_arrays([classes.take(pa.array(np.concatenate(rows))), pa.array(np.concatenate(links)),
                                                   classes.take(pa.array(np.concatenate(to)))], names=["src", "links", "dst"])
@@ -260,13 +247,5 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8, shingle_words:
                      .mapInArrow(_sets(shingle_words), "component binary, class binary, copies long, _blocks_wanted long, shingles binary"))
     verified = stored(in_block_pairs(sets, "component", F.col("_blocks_wanted"), "class")
                       .select("_group", "_block", "_left", "_right", "class", "copies", "shingles")
-                      .repartition("_group").sortWithinPartitions("_group").mapInArrow(_verify(threshold), "src binary, links long, dst binary"), "links")
-    links = verified.groupBy(F.col("src").alias("class")).agg(F.sum("links").alias("links"))
-    members = connected_components(verified.where("src <> dst").select("src", "dst")).select(F.col("node").alias("class"), "component")
-    per_class = (classes.select("class", "doc_id", "copies").join(members, "class", "left").join(links, "class", "left")
-                        .select("class", F.coalesce("component", "class").alias("component"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "doc_id"))
-    least = per_class.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    of_class = per_class.join(least, "component").select("class", "n_links", "component_id")
-    return (sketches.select("doc_id", "class").join(of_class, "class", "left")
-                    .select("doc_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "doc_id").alias("component_id"))
-                    .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+                      .repartition("_group").sortWithinPartitions("_group").mapInArrow(_verify(threshold), LINKS.format("binary")), "links")
+    return with_components(sketches.select("doc_id", "class"), classes, verified, "doc_id")

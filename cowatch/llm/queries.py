@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cowatch.llm import decontaminate, jaccard_join, perplexity, quality, segmentation, toxicity
+from cowatch.llm import decontaminate, jaccard_join, perplexity, projections, quality, segmentation, toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -64,3 +64,8 @@ def piece_model(folder: str | None = None) -> bytes:
 def segmented_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's four best segmentations into vocabulary pieces, and whether they decode to its text."""
     return segmentation.encode_texts(table(spark, data_dir, "documents").select("doc_id", "text"), piece_model())
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's group of near duplicates within its label, at cosine 0.93 or more."""
+    return projections.near_duplicate_vectors(table(spark, data_dir, "embeddings"))

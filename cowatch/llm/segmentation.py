@@ -14,6 +14,7 @@ best segmentation costs least, so only these are searched with A*.
 
 from __future__ import annotations
 
+import functools
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -27,16 +28,21 @@ from cowatch.llm import tokens
 SPACE, SPACE_MARK = 0x20, 0x2581
 #: Stands for a literal space mark in a text, which is encoded as bytes.
 _LITERAL_MARK = 0x110000
-_FILTER_BITS = 22
+_FILTER_BITS = 20
 _BYTE_PIECE_GAP = 10.0
+REMEMBERED_WORDS = 500_000
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass
 class Vocabulary:
-    """Pieces by length in characters: sorted hashes, ids and log scores."""
+    """Pieces by length in characters: sorted hashes and ids; log scores.
+
+    ``begins`` marks, by length, hashes of texts that longer pieces begin with.
+    """
 
     by_length: dict[int, tuple[np.ndarray, np.ndarray]]
+    begins: dict[int, np.ndarray]
     scores: np.ndarray
     byte_ids: np.ndarray
     byte_score: float
@@ -70,16 +76,26 @@ class Vocabulary:
         if proto.trainer_spec.model_type == proto.trainer_spec.BPE:
             ranks = np.argsort(np.argsort(-scores[normal], kind="stable"), kind="stable") + 1.0
             scores[normal] = -np.log(ranks) - np.log(np.sum(1 / ranks))
-        by_length = {}
+        by_length: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        begins: dict[int, np.ndarray] = {}
         for length in sorted({len(pieces[i].piece) for i in normal}):
             ids = np.array([i for i in normal if len(pieces[i].piece) == length])
             chars = np.array([[ord(c) for c in pieces[i].piece] for i in ids], np.uint64)
+            for size in range(1, length):
+                marked = begins.setdefault(size, np.zeros(1 << _FILTER_BITS, bool))
+                marked[_hash_columns(chars.T[:size]) >> np.uint64(64 - _FILTER_BITS)] = True
             hashes = _hash_columns(chars.T)
             order = np.argsort(hashes)
             by_length[length] = (hashes[order], ids[order])
         surface = [b"" if p.type in (kinds.CONTROL, kinds.UNKNOWN) else bytes([int(p.piece[3:5], 16)]) if p.type == kinds.BYTE
                    else p.piece.replace("▁", " ").encode() for p in pieces]
-        return cls(by_length, scores, byte_ids, float(scores[normal].min()) - _BYTE_PIECE_GAP, surface)
+        return cls(by_length, begins, scores, byte_ids, float(scores[normal].min()) - _BYTE_PIECE_GAP, surface)
+
+
+@functools.lru_cache(maxsize=2)
+def loaded(model: bytes) -> Vocabulary:
+    """The vocabulary of a model file, read once by each worker."""
+    return Vocabulary.load(model)
 
 
 def _hash_columns(columns) -> np.ndarray:
@@ -94,6 +110,8 @@ class Lattice:
     """Piece edges of many words, sorted by end: ``start[i]`` to ``end[i]`` with a piece id, or -1 - character for bytes."""
 
     first: np.ndarray
+    into: np.ndarray
+    word: np.ndarray
     start: np.ndarray
     end: np.ndarray
     piece: np.ndarray
@@ -102,8 +120,7 @@ class Lattice:
     best: np.ndarray
 
     def edges_into(self, node: int) -> range:
-        a, b = np.searchsorted(self.end, [node, node + 1])
-        return range(int(a), int(b))
+        return range(int(self.into[node]), int(self.into[node + 1]))
 
 
 def _by_step(step: np.ndarray) -> Iterator[np.ndarray]:
@@ -124,45 +141,47 @@ def build_lattice(chars: np.ndarray, lengths: np.ndarray, vocabulary: Vocabulary
     first = np.append(0, np.cumsum(lengths + 1))
     node = np.arange(len(chars)) + word
     left = np.cumsum(lengths)[word] - np.arange(len(chars))
-    starts, ends, pieces = [], [], []
+    places, starts, ends, pieces = [], [], [], []
     single = np.zeros(len(chars), bool)
     rolling = np.zeros(len(chars), np.uint64)
     at = np.arange(len(chars))
     for length in range(1, max(vocabulary.by_length) + 1):
         fits = left[at] >= length
-        at, rolling = at[fits], rolling[fits] * _MULTIPLIER + chars[at[fits] + length - 1]
-        if length not in vocabulary.by_length:
-            continue
-        known, ids = vocabulary.by_length[length]
-        likely = np.zeros(1 << _FILTER_BITS, bool)
-        likely[known >> np.uint64(64 - _FILTER_BITS)] = True
+        at, rolling = at[fits], rolling[fits]
+        rolling = rolling * _MULTIPLIER + chars[at + length - 1]
         hashes = tokens.mix(rolling)
-        maybe = np.flatnonzero(likely[hashes >> np.uint64(64 - _FILTER_BITS)])
-        i = np.minimum(np.searchsorted(known, hashes[maybe]), len(known) - 1)
-        hit = known[i] == hashes[maybe]
-        found = at[maybe[hit]]
-        starts.append(node[found])
-        ends.append(node[found] + length)
-        pieces.append(ids[i[hit]])
-        if length == 1:
-            single[found] = True
+        if length in vocabulary.by_length:
+            known, ids = vocabulary.by_length[length]
+            i = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+            hit = known[i] == hashes
+            found = at[hit]
+            places.append(found)
+            starts.append(node[found])
+            ends.append(node[found] + length)
+            pieces.append(ids[i[hit]])
+            if length == 1:
+                single[found] = True
+        if length in vocabulary.begins:
+            goes_on = vocabulary.begins[length][hashes >> np.uint64(64 - _FILTER_BITS)]
+            at, rolling = at[goes_on], rolling[goes_on]
     other = np.flatnonzero(~single)
     start = np.concatenate([*starts, node[other]])
     end = np.concatenate([*ends, node[other] + 1])
     piece = np.concatenate([*pieces, -1 - chars[other].astype(np.int64)])
-    order = np.lexsort((start, end))
-    start, end, piece = start[order], end[order], piece[order]
+    owner = word[np.concatenate([*places, other])]
+    order = np.argsort(end * 64 - (end - start), kind="stable")
+    start, end, piece, owner = start[order], end[order], piece[order], owner[order]
     score = np.where(piece >= 0, vocabulary.scores[np.maximum(piece, 0)], vocabulary.byte_score)
     forward = np.full(first[-1], -np.inf)
     forward[first[:-1]] = 0.0
-    owner = np.searchsorted(first, end, "right") - 1
     for edges in _by_step(end - first[owner]):
         group = np.flatnonzero(np.append(True, np.diff(end[edges]) != 0))
         forward[end[edges[group]]] = np.maximum.reduceat(forward[start[edges]] + score[edges], group)
     tight = np.flatnonzero(forward[start] + score == forward[end])
     best = np.full(first[-1], -1)
     best[end[tight][::-1]] = tight[::-1]
-    return Lattice(first, start, end, piece, score, forward, best)
+    into = np.searchsorted(end, np.arange(first[-1] + 1))
+    return Lattice(first, into, owner, start, end, piece, score, forward, best)
 
 
 def best_paths(lattice: Lattice) -> tuple[np.ndarray, np.ndarray]:
@@ -188,7 +207,7 @@ def second_best_costs(lattice: Lattice, on_best: np.ndarray) -> np.ndarray:
     """
     backward = np.full(lattice.first[-1], -np.inf)
     backward[lattice.first[1:] - 1] = 0.0
-    owner = np.searchsorted(lattice.first, lattice.start, "right") - 1
+    owner = lattice.word
     by_start = np.argsort(lattice.start, kind="stable")
     to_end = (lattice.first[owner + 1] - lattice.start)[by_start]
     for part in _by_step(to_end):
@@ -223,10 +242,34 @@ def _character_bytes(code: int) -> bytes:
 
 
 class Encoder:
-    """Encodes blocks of texts; one for each task."""
+    """Encodes blocks of texts; one for each task.
+
+    Words met before are remembered, up to ``REMEMBERED_WORDS``, by their
+    hash: the ids and score of the best segmentation, the extra cost of the
+    second best, and the N best where a text needed them.
+    """
 
     def __init__(self, vocabulary: Vocabulary, n_best: int):
         self.vocabulary, self.n_best = vocabulary, n_best
+        self.forget()
+
+    def forget(self) -> None:
+        self.hashes, self.slots = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.ids, self.id_first = np.zeros(0, np.int64), np.zeros(1, np.int64)
+        self.scores, self.costs = np.zeros(0), np.zeros(0)
+        self.searched: dict[int, list[tuple[float, list[int] | None]]] = {}
+
+    def remember(self, hashes: np.ndarray, lattice: Lattice) -> None:
+        edges, path_first = best_paths(lattice)
+        ids, id_counts = self.ids_of(lattice.piece[edges])
+        self.slots = np.append(self.slots, np.arange(len(hashes)) + len(self.scores))
+        self.hashes = np.append(self.hashes, hashes)
+        order = np.argsort(self.hashes, kind="stable")
+        self.hashes, self.slots = self.hashes[order], self.slots[order]
+        self.id_first = np.append(self.id_first, len(self.ids) + np.append(0, np.cumsum(id_counts))[path_first[1:]])
+        self.ids = np.append(self.ids, ids)
+        self.scores = np.append(self.scores, lattice.forward[lattice.first[1:] - 1])
+        self.costs = np.append(self.costs, second_best_costs(lattice, edges) if self.n_best > 1 else np.full(len(hashes), np.inf))
 
     def ids_of(self, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Vocabulary ids for pieces, with bytes spelled out, and how many each piece gives."""
@@ -262,50 +305,59 @@ class Encoder:
         if len(word_first) == 1:
             return np.zeros(0, np.int64), np.zeros(len(values) + 1, np.int64), np.zeros(len(values)), [[] for _ in values]
         word_lengths = np.diff(word_first)
-        distinct, kind = self._distinct_words(chars, word_first, word_lengths)
-        take = np.repeat(word_first[distinct] - (np.cumsum(word_lengths[distinct]) - word_lengths[distinct]), word_lengths[distinct])
-        lattice = build_lattice(chars[take + np.arange(len(take))], word_lengths[distinct], self.vocabulary)
-        edges, path_first = best_paths(lattice)
-        ids, id_counts = self.ids_of(lattice.piece[edges])
-        id_first = np.append(0, np.cumsum(id_counts))[path_first]
-        per_word = np.diff(id_first)[kind]
-        id_at = np.append(0, np.cumsum(per_word))
-        out = ids[np.repeat(id_first[:-1][kind] - id_at[:-1], per_word) + np.arange(id_at[-1])]
+        hashes, distinct, kind = self._distinct_words(chars, word_first, word_lengths)
+        if len(self.hashes) > REMEMBERED_WORDS:
+            self.forget()
+        new = np.flatnonzero(~np.isin(hashes, self.hashes, assume_unique=True))
+        if len(new):
+            self.remember(hashes[new], self._lattice(chars, word_first, distinct[new]))
+        slot = self.slots[np.searchsorted(self.hashes, hashes)][kind]
+        counts = self.id_first[slot + 1] - self.id_first[slot]
+        id_at = np.append(0, np.cumsum(counts))
+        ids = self.ids[np.repeat(self.id_first[slot] - id_at[:-1], counts) + np.arange(id_at[-1])]
         words_of_text = np.searchsorted(word_first[:-1], text_first)
-        word_scores = np.append(0.0, np.cumsum(lattice.forward[lattice.first[1:] - 1][kind]))
-        scores = word_scores[words_of_text[1:]] - word_scores[words_of_text[:-1]]
-        others = self._alternatives(lattice, edges, kind, words_of_text, id_at, scores)
-        return out, id_at[words_of_text], scores, others
+        scores = np.zeros(len(values))
+        filled = np.flatnonzero(lengths)
+        scores[filled] = np.add.reduceat(self.scores[slot], words_of_text[filled])
+        others = self._alternatives(chars, word_first, slot, words_of_text, id_at, scores)
+        return ids, id_at[words_of_text], scores, others
+
+    def _lattice(self, chars: np.ndarray, word_first: np.ndarray, words: np.ndarray) -> Lattice:
+        lengths = word_first[words + 1] - word_first[words]
+        take = np.repeat(word_first[words] - (np.cumsum(lengths) - lengths), lengths)
+        return build_lattice(chars[take + np.arange(len(take))], lengths, self.vocabulary)
 
     @staticmethod
-    def _distinct_words(chars: np.ndarray, first: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """One place of each distinct word, and which of them each word is."""
+    def _distinct_words(chars: np.ndarray, first: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hashes of the distinct words, a place of each, and which of them each word is."""
         powers = np.multiply.accumulate(np.append(np.uint64(1), np.full(int(lengths.max()), _MULTIPLIER, np.uint64)))
         offset = np.arange(len(chars)) - np.repeat(first[:-1], lengths)
-        hashes = np.add.reduceat(tokens.mix(chars) * powers[offset], first[:-1])
-        _, distinct, kind = np.unique(hashes, return_index=True, return_inverse=True)
-        return distinct, kind
+        return np.unique(np.add.reduceat(tokens.mix(chars) * powers[offset], first[:-1]), return_index=True, return_inverse=True)
 
-    def _alternatives(self, lattice, edges, kind, words_of_text, id_at, scores) -> list[list[dict]]:
+    def _alternatives(self, chars, word_first, slot, words_of_text, id_at, scores) -> list[list[dict]]:
         """For each text its second to N-th best segmentations, as changes to the ids of the best."""
         more = self.n_best - 1
         if not more:
             return [[] for _ in scores]
-        cost = second_best_costs(lattice, edges)[kind]
-        searched: dict[int, list] = {}
+        cost = self.costs[slot]
+        nearest = []
+        for a, b in zip(words_of_text[:-1].tolist(), words_of_text[1:].tolist(), strict=True):
+            words = a + np.argpartition(cost[a:b], more - 1)[:more] if b - a > more else np.arange(a, b)
+            nearest.append(sorted(words[np.isfinite(cost[words])].tolist()))
+        needed = {int(slot[w]): w for words in nearest for w in words if int(slot[w]) not in self.searched}
+        if needed:
+            lattice = self._lattice(chars, word_first, np.array(list(needed.values())))
+            for i, s in enumerate(needed):
+                paths = search_word(lattice, i, self.n_best)
+                self.searched[s] = [(paths[0][0] - score, self.ids_of(lattice.piece[list(path)])[0].tolist() if n else None) for n, (score, path) in enumerate(paths)]
         out = []
-        for text, (a, b) in enumerate(zip(words_of_text[:-1], words_of_text[1:], strict=True)):
-            nearest = a + (np.argpartition(cost[a:b], more - 1)[:more] if b - a > more else np.arange(b - a))
+        for text, words in enumerate(nearest):
+            begin = int(id_at[words_of_text[text]])
             combined: list[tuple[float, tuple]] = [(0.0, ())]
-            for word in sorted(nearest[np.isfinite(cost[nearest])].tolist()):
-                k = int(kind[word])
-                if k not in searched:
-                    paths = search_word(lattice, k, self.n_best)
-                    searched[k] = [(paths[0][0] - s, None if not i else self.ids_of(lattice.piece[list(p)])[0].tolist()) for i, (s, p) in enumerate(paths)]
-                begin = int(id_at[words_of_text[text]])
+            for word in words:
                 place = (int(id_at[word]) - begin, int(id_at[word + 1] - id_at[word]))
                 combined = heapq.nsmallest(self.n_best, [(c + d, changes if ids is None else (*changes, (*place, ids)))
-                                                         for c, changes in combined for d, ids in searched[k]], key=lambda x: x[0])
+                                                         for c, changes in combined for d, ids in self.searched[int(slot[word])]], key=lambda x: x[0])
             out.append([{"score": float(scores[text]) - c, "changes": [{"at": p, "length": n, "ids": ids} for p, n, ids in changes]}
                         for c, changes in combined[1:]])
         return out
@@ -342,7 +394,7 @@ def encode_texts(documents: DataFrame, model: bytes, n_best: int = 4) -> DataFra
     def run(batches):
         encoder = None
         for block in tokens.blocks(batches, max_bytes=tokens.BLOCK_BYTES // 2):
-            encoder = encoder or Encoder(Vocabulary.load(model), n_best)
+            encoder = encoder or Encoder(loaded(model), n_best)
             ids, first, scores, others = encoder.encode(block.column("text"))
             same = [a == (b or "").encode() for a, b in zip(decode(ids, first, encoder.vocabulary), block.column("text").to_pylist(), strict=True)]
             yield pa.RecordBatch.from_arrays([*[block.column(f.name) for f in kept], pa.ListArray.from_arrays(first.astype(np.int32), ids.astype(np.int32)),
@@ -359,9 +411,8 @@ def decode_texts(encoded: DataFrame, model: bytes) -> DataFrame:
     kept = [f for f in encoded.schema.fields if f.name != "piece_ids"]
 
     def run(batches):
-        vocabulary = None
+        vocabulary = loaded(model)
         for batch in batches:
-            vocabulary = vocabulary or Vocabulary.load(model)
             texts = [None if ids is None else b"".join([vocabulary.surface[i] for i in ids])[1:].decode("utf-8", "replace") for ids in batch.column("piece_ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([*[batch.column(f.name) for f in kept], pa.array(texts, pa.string())], names=[*[f.name for f in kept], "text"])
 
