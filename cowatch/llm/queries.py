@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cowatch.llm import decontaminate, jaccard_join, perplexity, projections, quality, segmentation, toxicity
+from cowatch.llm import decontaminate, jaccard_join, perplexity, projections, quality, segmentation, toxicity, url_filter, warc
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -69,3 +69,20 @@ def segmented_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector's group of near duplicates within its label, at cosine 0.93 or more."""
     return projections.near_duplicate_vectors(table(spark, data_dir, "embeddings"))
+
+
+#: Rules of the url report: hosts and paths with their verdicts, and words that mark unwanted hosts.
+URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
+BLOCKED_HOST_WORDS = ("adult", "ads", "bets", "casino", "pills", "spam")
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's host, path, longest fitting rule, and whether its url is allowed or blocked."""
+    pages = table(spark, data_dir, "pages").select("page_id", "url")
+    return url_filter.judge_urls(pages, URL_RULES, BLOCKED_HOST_WORDS).select("page_id", "host", "path", "rule", "verdict")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the archive of all pages holds for each, read back from its bundles."""
+    folder, index = warc.write_archive(table(spark, data_dir, "pages"))
+    return warc.read_archive(folder, index).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

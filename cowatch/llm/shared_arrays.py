@@ -36,7 +36,7 @@ def write_bytes(folder: str, name: str, data) -> None:
     store, path = _place(folder)
     store.create_dir(path, recursive=True)
     part = f"{path}/.{name}-{uuid.uuid4().hex}"
-    with store.open_output_stream(part) as out:
+    with store.open_output_stream(part, compression=None) as out:
         out.write(data)
     store.move(part, f"{path}/{name}")
 
