@@ -39,13 +39,18 @@ def parsed(messages: DataFrame) -> DataFrame:
 def _chained(parents: DataFrame) -> DataFrame:
     """Root and number of replies since it, for each message, by doubling the way to an ancestor in each round."""
     state = stored(parents.select("thread_id", "message_id", F.coalesce("parent_id", "message_id").alias("root"), F.col("parent_id").isNotNull().cast("long").alias("depth")), "replies")
-    rounds = state.count().bit_length() + 1
-    for _ in range(rounds):
-        if state.where("depth > 0").join(state.where("depth = 0").select("thread_id", F.col("message_id").alias("root")), ["thread_id", "root"], "left_anti").isEmpty():
+    unsettled = None
+    while True:
+        roots = state.where("depth = 0").select("thread_id", F.col("message_id").alias("root"))
+        left = state.where("depth > 0").join(roots, ["thread_id", "root"], "left_anti").count()
+        if not left:
             return state
+        if left == unsettled:
+            break
+        unsettled = left
         further = state.select("thread_id", F.col("message_id").alias("root"), F.col("root").alias("_root"), F.col("depth").alias("_depth"))
         state = stored(state.join(further, ["thread_id", "root"]).select("thread_id", "message_id", F.col("_root").alias("root"), (F.col("depth") + F.col("_depth")).alias("depth")), "replies")
-    # What is still on its way after more steps than there are messages goes round in a circle.
+    # Each round settles the nearest replies that are still on their way; if it settles none, the rest go round in circles.
     ends = state.where("depth = 0").select("thread_id", F.col("message_id").alias("root"), F.lit(True).alias("_ends"))
     return (state.join(ends, ["thread_id", "root"], "left")
                  .select("thread_id", "message_id", F.when(F.col("_ends"), F.col("root")).otherwise(F.col("message_id")).alias("root"),
@@ -61,20 +66,24 @@ def reply_ordered(messages: DataFrame) -> DataFrame:
     and ``depth`` (replies since it); sorted by ``depth``, a conversation reads
     in reply order.
 
-    A passage that several messages of a thread wrote belongs to the one with
-    the least id that is not the quoting message.  Messages that quote nothing
+    Where several messages of a thread wrote a passage, it belongs to one that
+    itself quotes what the passage is followed by at the next level, if there is
+    any, and among those to the least id that is not the quoting message.  Messages that quote nothing
     known, or each other in a circle, start a conversation of their own; so do
     rows without an id.  Null bodies have empty texts.  Repeated rows get equal
     results.  Existing columns of the added names are replaced.
     """
     added = ["text", "passages", "n_levels", "parent_id", "conversation_id", "depth"]
     rows = parsed(messages.drop(*added))
-    own = rows.select("thread_id", "message_id", _fingerprint(F.col("text")).alias("hash")).where("hash is not null and message_id is not null")
-    sources = own.groupBy("thread_id", "hash").agg(F.min("message_id").alias("_first"), F.max("message_id").alias("_last"))
-    quoted = F.filter("passages", lambda p: p["hash"].isNotNull())
-    lowest = rows.where("message_id is not null and thread_id is not null").select("thread_id", "message_id", F.get(quoted, F.lit(0))["hash"].alias("hash"))
-    source = F.when(F.col("_first") != F.col("message_id"), F.col("_first")).when(F.col("_last") != F.col("message_id"), F.col("_last"))
-    parents = lowest.join(sources, ["thread_id", "hash"], "left").groupBy("thread_id", "message_id").agg(F.min(source).alias("parent_id"))
+    quoted = F.transform(F.filter("passages", lambda p: p["hash"].isNotNull()), lambda p: p["hash"])
+    hashes = rows.where("message_id is not null and thread_id is not null").select(
+        "thread_id", "message_id", _fingerprint(F.col("text")).alias("own"), *[F.coalesce(F.get(quoted, F.lit(i)), F.lit(0)).alias(f"_q{i}") for i in (0, 1)])
+    first, last = F.min("message_id"), F.max("message_id")
+    written = hashes.where("own is not null").groupBy("thread_id", F.col("own").alias("_q0"), F.col("_q0").alias("_q1")).agg(first.alias("_first"), last.alias("_last"))
+    anywhere = written.groupBy("thread_id", "_q0").agg(F.min("_first").alias("_any_first"), F.max("_last").alias("_any_last"))
+    other = [F.when(F.col(c) != F.col("message_id"), F.col(c)) for c in ("_first", "_last", "_any_first", "_any_last")]
+    parents = (hashes.join(written, ["thread_id", "_q0", "_q1"], "left").join(anywhere, ["thread_id", "_q0"], "left")
+                     .groupBy("thread_id", "message_id").agg(F.min(F.coalesce(*other)).alias("parent_id")))
     parents = stored(parents, "parents")
     placed = _chained(parents).join(parents, ["thread_id", "message_id"]).withColumn(
         "parent_id", F.when(F.col("depth") > 0, F.col("parent_id")))
