@@ -5,9 +5,9 @@ A window with no ``partitionBy`` sends the whole frame to a single task.
 approximate quantiles, numbers rows inside each bucket with a window
 partitioned by bucket, and adds the running total of the sizes of the
 buckets before it.  Only one row per bucket is ever gathered in one place,
-and that table is broadcast back.  Every expression is deterministic, so
-the numbering is the same on every recomputation (after a lost executor,
-say) and Spark may reuse the plan wherever it appears twice.
+and that table is broadcast back.  Orders that lead with another type are cut by a range
+partitioning, which is checkpointed: its sampled boundaries could differ if it
+were computed twice.
 
 ``first_by_position`` uses an order-and-limit instead when the cap is small,
 which Spark runs as a per-partition top-k merged in one step.
@@ -21,16 +21,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from cowatch.session import ensure_checkpoint_dir
+
 # Caps up to this size are taken with an order-and-limit (top-k) plan.
 SMALL_CAP = 10_000
 # Relative error of the quantiles that cut the order column into buckets.
 QUANTILE_ERROR = 0.001
+# More buckets than this would be finer than the quantiles' error.
+MAX_BUCKETS = 1_000
 
 
 def _bucket_count(df: DataFrame, buckets: int | None) -> int:
     if buckets:
         return buckets
-    return 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return min(4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")), MAX_BUCKETS)
 
 
 def global_rank(df: DataFrame, order: Sequence[str], rank_col: str = "rank",
@@ -73,6 +77,8 @@ def _rank_by_ranges(df: DataFrame, order: Sequence[str], rank_col: str, num_rang
                 .withColumn("_rid", F.monotonically_increasing_id()))
     ranged = ranged.withColumn("_part", F.shiftright("_rid", 33)) \
                    .withColumn("_row", F.col("_rid").bitwiseAND((1 << 33) - 1))
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = ranged.checkpoint()
     keys = ["_part", *by]
     sizes = ranged.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_row0"))
     before = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

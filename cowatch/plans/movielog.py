@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cowatch.functions.timefn import utc_timestamp, utc_year
+from cowatch.functions.checks import check_mining_params
 from cowatch.operators import approx, cohort, encoding, graph, itemsets, learned, mining, quality, reporting
 from cowatch.plans import ingest, mine, requests
 from cowatch.sources import sinks, uploads
@@ -199,18 +200,30 @@ def top_rules(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     return reporting.top_rules(named_rules(spark, data_dir), k)
 
 
-def named_pair_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Named pairs with a sentence each."""
-    return reporting.pair_report(named_pairs(spark, data_dir))
+def written(result: DataFrame, job: str, out_dir: str | None = None) -> DataFrame:
+    """Write a job's result as a table in ``out_dir`` (a new shared folder by default) and read it back."""
+    folder = out_dir or run_folder(result.sparkSession, job)
+    result.write.mode("errorifexists").parquet(folder)
+    return result.sparkSession.read.schema(result.schema).parquet(folder)
+
+
+def named_pair_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Named pairs with a sentence each, written as a table."""
+    return written(reporting.pair_report(named_pairs(spark, data_dir)), "named_pair_report", out_dir)
 
 
 def mine_rules(spark: SparkSession, data_dir: str, num_items: int = 100, num_users: int | None = None,
                min_support: int = 100, min_pair_support: int = 1,
-               min_confidence: float = 0.7) -> DataFrame:
-    """The whole job: catalog and log to named rules."""
-    return mine.mine_rules(movie_catalog(spark, data_dir), rating_log(spark, data_dir),
-                           num_items=num_items, num_users=num_users, min_support=min_support,
-                           min_pair_support=min_pair_support, min_confidence=min_confidence)
+               min_confidence: float = 0.7, out_dir: str | None = None) -> DataFrame:
+    """The whole job: catalog and log to named rules, written as a table.
+
+    Parameters are checked before any table is opened.
+    """
+    params = {"num_items": num_items, "num_users": num_users, "min_support": min_support,
+              "min_pair_support": min_pair_support, "min_confidence": min_confidence}
+    check_mining_params(**params)
+    rules = mine.mine_rules(movie_catalog(spark, data_dir), rating_log(spark, data_dir), **params)
+    return written(rules, "mine_rules", out_dir)
 
 
 def textbook_apriori_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -359,12 +372,16 @@ def request_batch_rules(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def parse_rating_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed rating rows of every valid record of every received ratings file."""
-    return uploads.parse_rating_uploads(table(spark, data_dir, "upload_lines"))
+    lines = table(spark, data_dir, "upload_lines")
+    ingest.write_quarantine(lines, run_folder(spark, "parse_rating_uploads"))
+    return uploads.parse_rating_uploads(lines)
 
 
 def parse_catalog_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Film listings of every valid record of every catalog-delta file."""
-    return uploads.parse_catalog_uploads(table(spark, data_dir, "upload_lines"))
+    lines = table(spark, data_dir, "upload_lines")
+    ingest.write_quarantine(lines, run_folder(spark, "parse_catalog_uploads"))
+    return uploads.parse_catalog_uploads(lines)
 
 
 def upload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -496,16 +513,14 @@ def incremental_rules_refresh(spark: SparkSession, data_dir: str, num_batches: i
 
 # ---- learned models ---------------------------------------------------------------
 
-def implicit_factor_recommendations(spark: SparkSession, data_dir: str, num_items: int = 100,
-                                    k: int = 10) -> DataFrame:
-    """Per user, the best unwatched selected films by an implicit-feedback ALS model."""
-    return learned.implicit_recommendations(_run(spark, data_dir, num_items=num_items).cut_log, k)
+def implicit_factor_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Per user, the best unwatched films of the whole catalog by an implicit-feedback ALS model."""
+    return learned.implicit_recommendations(_catalog_edges(spark, data_dir), k)
 
 
-def learned_film_similarity(spark: SparkSession, data_dir: str, num_items: int = 100, k: int = 10) -> DataFrame:
-    """Per film, its nearest films by Word2Vec embeddings of watch sequences."""
-    cut = _run(spark, data_dir, num_items=num_items).cut_log
-    return learned.nearest_films(learned.film_embeddings(cut), k)
+def learned_film_similarity(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Per watched film of the catalog, its nearest films by Word2Vec embeddings of watch sequences."""
+    return learned.nearest_films(learned.film_embeddings(_catalog_edges(spark, data_dir)), k)
 
 
 def upload_file_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -482,7 +482,7 @@ judged AS (
          WHEN kind = 'ratings' AND (NOT regexp_full_match(r, '[0-9]+(\.[0-9]+)?')
               OR TRY_CAST(r AS DOUBLE) NOT IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)) THEN 'bad rating'
          WHEN kind = 'ratings' AND (NOT regexp_full_match(t, '[0-9]+') OR TRY_CAST(t AS BIGINT) IS NULL
-              OR TRY_CAST(t AS BIGINT) > 253402300799) THEN 'bad timestamp' END AS reason
+              OR TRY_CAST(t AS BIGINT) > 9223372036854) THEN 'bad timestamp' END AS reason
   FROM bound)
 """
 

@@ -7,10 +7,15 @@ from pyspark.sql.utils import AnalysisException
 
 
 def read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when nothing was written there yet."""
+    """The Parquet table at ``path``, or None when nothing was written there yet.
+
+    Any other fault, such as a damaged folder, is raised.
+    """
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

@@ -94,7 +94,7 @@ class SupportStore:
         fresh = (incoming.join(touched, ["user_id", "item_id"], "left_anti")
                          .withColumn("b", F.lit(batch_id)))
         overwrite_partitions(fresh, f"{self.root}/edges", "b")
-        new = (self.spark.read.parquet(f"{self.root}/edges")
+        new = (self.spark.read.schema(f"{EDGE_SCHEMA}, b bigint").parquet(f"{self.root}/edges")
                    .where(F.col("b") == batch_id).select("user_id", "item_id"))
 
         earlier = touched

@@ -6,8 +6,6 @@ The folder holding ``sf0.001``, ``sf0.01`` and ``sf0.1`` comes from the
 
 from __future__ import annotations
 
-import datetime
-import math
 import os
 import tempfile
 
@@ -40,33 +38,3 @@ def data_root():
 @pytest.fixture
 def scratch_dir():
     return tempfile.mkdtemp(prefix="cowatch-run-")
-
-
-def _norm(value):
-    if isinstance(value, datetime.datetime) and value.tzinfo is not None:
-        return value.astimezone(datetime.timezone.utc).replace(tzinfo=None)
-    if isinstance(value, (list, tuple)):
-        return tuple(_norm(v) for v in value)
-    if isinstance(value, float) and math.isnan(value):
-        return "NaN"
-    if hasattr(value, "asDict"):
-        return tuple(_norm(v) for v in value)
-    return value
-
-
-def rows_of(df) -> list[tuple]:
-    """Rows of a Spark frame as sorted tuples, arrays as tuples."""
-    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=repr)
-
-
-def duck_rows(con, sql: str) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in con.sql(sql).fetchall()), key=repr)
-
-
-def duck_connection(data_dir: str, tables: list[str]):
-    import duckdb
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in tables:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
-    return con

@@ -7,7 +7,7 @@ import math
 
 import pytest
 
-from conftest import duck_connection, duck_rows, rows_of
+from frame_rows import duck_connection, duck_rows, rows_of
 from cowatch.operators import graph, itemsets, mining
 from cowatch.plans import movielog
 from cowatch.plans import movielog_sql as sql

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import rows_of
+from frame_rows import rows_of
 from cowatch.operators import mining
 from cowatch.plans import movielog
 from cowatch.sources.tables import movie_catalog, rating_log

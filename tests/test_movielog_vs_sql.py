@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import duck_connection, duck_rows, rows_of
+from frame_rows import duck_connection, duck_rows, rows_of
 from cowatch.plans import movielog, orders
 from cowatch.plans import movielog_sql as sql
 

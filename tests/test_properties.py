@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from frame_rows import rows_of
 from cowatch.plans import mine, movielog
 from cowatch.plans import requests as req
 from cowatch.sources.tables import movie_catalog, rating_log, table

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import rows_of
+from frame_rows import rows_of
 from cowatch.operators import cohort, encoding, mining, reporting
 from cowatch.plans import mine
 from cowatch.sources.tables import read_catalog, read_interactions
