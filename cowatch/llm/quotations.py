@@ -37,24 +37,26 @@ def parsed(messages: DataFrame) -> DataFrame:
 
 
 def _chained(parents: DataFrame) -> DataFrame:
-    """Root and number of replies since it, for each message, by doubling the way to an ancestor in each round."""
-    state = stored(parents.select("thread_id", "message_id", F.coalesce("parent_id", "message_id").alias("root"), F.col("parent_id").isNotNull().cast("long").alias("depth")), "replies")
-    unsettled = None
-    while True:
-        roots = state.where("depth = 0").select("thread_id", F.col("message_id").alias("root"))
-        left = state.where("depth > 0").join(roots, ["thread_id", "root"], "left_anti").count()
+    """Root and number of replies since it, for each message.
+
+    Each round doubles the way that open messages have gone towards their root,
+    and settles those that reach it.
+    """
+    state = stored(parents.select("thread_id", "message_id", F.coalesce("parent_id", "message_id").alias("root"),
+                                  F.col("parent_id").isNotNull().cast("long").alias("depth"), F.col("parent_id").isNull().alias("settled")), "replies")
+    settled, still_open, before = state.where("settled"), state.where("not settled"), None
+    while (left := still_open.count()) != before:
         if not left:
-            return state
-        if left == unsettled:
-            break
-        unsettled = left
-        further = state.select("thread_id", F.col("message_id").alias("root"), F.col("root").alias("_root"), F.col("depth").alias("_depth"))
-        state = stored(state.join(further, ["thread_id", "root"]).select("thread_id", "message_id", F.col("_root").alias("root"), (F.col("depth") + F.col("_depth")).alias("depth")), "replies")
-    # Each round settles the nearest replies that are still on their way; if it settles none, the rest go round in circles.
-    ends = state.where("depth = 0").select("thread_id", F.col("message_id").alias("root"), F.lit(True).alias("_ends"))
-    return (state.join(ends, ["thread_id", "root"], "left")
-                 .select("thread_id", "message_id", F.when(F.col("_ends"), F.col("root")).otherwise(F.col("message_id")).alias("root"),
-                         F.when(F.col("_ends"), F.col("depth")).otherwise(0).alias("depth")))
+            return settled.drop("settled")
+        before = left
+        further = settled.unionByName(still_open).select("thread_id", F.col("message_id").alias("root"), F.col("root").alias("_root"),
+                                                         F.col("depth").alias("_depth"), F.col("settled").alias("_settled"))
+        moved = stored(still_open.join(further, ["thread_id", "root"]).select(
+            "thread_id", "message_id", F.col("_root").alias("root"), (F.col("depth") + F.col("_depth")).alias("depth"), F.col("_settled").alias("settled")), "replies")
+        settled, still_open = settled.unionByName(moved.where("settled")), moved.where("not settled")
+    # A round that settles nothing leaves only messages whose parents go round in a circle.
+    alone = still_open.withColumn("root", F.col("message_id")).withColumn("depth", F.lit(0).cast("long"))
+    return settled.unionByName(alone).drop("settled")
 
 
 def reply_ordered(messages: DataFrame) -> DataFrame:
