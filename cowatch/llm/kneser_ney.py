@@ -324,7 +324,7 @@ class Scorer:
         """For each token of ``_sequence``, log10 of its probability and its training count."""
         m = self.model
         distinct, at = np.unique(hashes, return_inverse=True)
-        ids = np.append(_look_up_words(distinct, m.folder, m.first_id), m.vocabulary)
+        ids = np.append(_look_up_words(distinct, m.folder, m.first_id), m.vocabulary if m.texts else UNSEEN)
         stats = _stats_of(ids, m.folder, m.first_id, "stats", STATS)
         before = np.empty_like(at)
         before[1:] = at[:-1]
