@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cowatch.llm import tokens
@@ -26,6 +26,8 @@ BUCKETS = 1 << 20
 PREFIX_BYTES = (4, 5, 6)
 #: Labelled documents that the models are fitted on at most.
 LABELLED_DOCUMENTS = 20_000
+#: Tasks of each fitting step; the labelled documents' features are few, however many partitions their texts come from.
+FIT_TASKS = 6
 
 
 @dataclass(frozen=True)
@@ -93,15 +95,20 @@ def fit_chain(documents: DataFrame, labels: DataFrame, categories: tuple[str, ..
     names = tuple(f"_y{i}" for i in range(len(categories)))
     sample = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", F.pmod(F.xxhash64("doc_id"), F.lit(folds)).alias("_fold"), *names)
     sizes = sample.agg(F.count(F.lit(1)).alias("n"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in names]).first()
+
+    def strength(i: int, rate: float) -> Column:
+        """Chi-squared of a feature that is more frequent in category ``i`` than elsewhere."""
+        excess = F.col(f"n_{i}") - rate * F.col("n")
+        return F.when(excess > 0, excess * excess / (rate * (1 - rate) * F.col("n"))).otherwise(0.0) if 0 < rate < 1 else F.lit(0.0)
+
     counted = (sample.select("text", *names).mapInArrow(_count_features(names), ", ".join(["bucket long", "n long", *[f"n_{i} long" for i in range(len(names))]]))
-                     .groupBy("bucket").agg(*[F.sum(c).alias(c) for c in ["n", *[f"n_{i}" for i in range(len(names))]]]).where(F.col("n") >= min_documents))
+                     .groupBy("bucket").agg(*[F.sum(c).alias(c) for c in ["n", *[f"n_{i}" for i in range(len(names))]]]).where(F.col("n") >= min_documents)
+                     .select("bucket", *[strength(i, sizes[c] / max(sizes.n, 1)).alias(f"_chi{i}") for i, c in enumerate(names)])
+                     .where(" or ".join(f"_chi{i} > 20" for i in range(len(names)))).cache())
     chosen: set[int] = set()
-    for i, name in enumerate(names):
-        rate = sizes[name] / max(sizes.n, 1)
-        if 0 < rate < 1:
-            excess = F.col(f"n_{i}") - rate * F.col("n")
-            best = counted.where(excess > 0).withColumn("_chi", excess * excess / (rate * (1 - rate) * F.col("n"))).where("_chi > 20")
-            chosen |= {r.bucket for r in best.orderBy(F.desc("_chi"), "bucket").limit(features).collect()}
+    for i in range(len(names)):
+        chosen |= {r.bucket for r in counted.where(f"_chi{i} > 20").orderBy(F.desc(f"_chi{i}"), "bucket").limit(features).collect()}
+    counted.unpersist()
     buckets = np.array(sorted(chosen), np.int64)
     width = len(buckets)
 
@@ -114,7 +121,7 @@ def fit_chain(documents: DataFrame, labels: DataFrame, categories: tuple[str, ..
             x = pa.ListArray.from_arrays(np.arange(len(block) + 1, dtype=np.int32) * width, dense.ravel())
             yield pa.RecordBatch.from_arrays([x, *[block.column(c) for c in ("_fold", *names)]], names=["_x", "_fold", *names])
 
-    rows = sample.mapInArrow(vectors, ", ".join(["_x array<double>", "_fold long", *[f"{c} int" for c in names]])).cache()
+    rows = sample.mapInArrow(vectors, ", ".join(["_x array<double>", "_fold long", *[f"{c} int" for c in names]])).repartition(FIT_TASKS).cache()
     cached = rows
     weights, intercepts = [], []
     for i, name in enumerate(names):
@@ -135,7 +142,7 @@ def fit_chain(documents: DataFrame, labels: DataFrame, categories: tuple[str, ..
                     held = learner.fit(rest) if rest.select(name).distinct().count() == 2 else fitted
                     parts.append(held.transform(ready.where(F.col("_fold") == fold))
                                      .withColumn("_x", F.concat("_x", F.array(vector_to_array("_p")[1]))).drop("_v", "_p", "_hit", "_raw"))
-                rows = reduce(DataFrame.unionByName, parts)
+                rows = reduce(DataFrame.unionByName, parts).coalesce(FIT_TASKS)
         weights.append(model[0])
         intercepts.append(model[1])
     cached.unpersist()
