@@ -111,7 +111,7 @@ def _word_shard(hashes: np.ndarray, shards: int) -> np.ndarray:
 def _slices(shard: np.ndarray) -> Iterator[tuple[int, slice]]:
     """The runs of a sorted array of shard numbers."""
     present, first = np.unique(shard, return_index=True)
-    for s, a, b in zip(present, first, [*first[1:], len(shard)], strict=True):
+    for s, a, b in zip(present, first, np.append(first, len(shard))[1:], strict=True):
         yield int(s), slice(a, b)
 
 
