@@ -29,18 +29,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = labels.checkpoint()
     while True:
         offered = links.join(labels.withColumnRenamed("node", "src"), "src") \
-                       .select(F.col("dst").alias("node"), "label")
-        updated = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
+                       .select(F.col("dst").alias("node"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("_old"))
+        updated = labels.withColumn("_old", F.col("label")).unionByName(offered) \
+                        .groupBy("node").agg(F.min("label").alias("label"), F.min("_old").alias("_old"))
         hop = updated.select(F.col("node").alias("label"), F.col("label").alias("_hop"))
-        updated = updated.join(hop, "label", "left").select(
-            "node", F.least("label", F.coalesce("_hop", "label")).alias("label"))
         # Each round reads the previous labels twice; an eager checkpoint keeps
         # the plan of every round the same size instead of doubling it.
-        updated = updated.checkpoint()
-        changed = (updated.join(labels.withColumnRenamed("label", "_old"), "node")
-                          .where(F.col("label") < F.col("_old")).limit(1).count())
-        labels = updated
-        if changed == 0:
+        updated = updated.join(hop, "label", "left").select(
+            "node", F.least("label", F.coalesce("_hop", "label")).alias("label"), "_old").checkpoint()
+        labels = updated.select("node", "label")
+        if updated.where(F.col("label") < F.col("_old")).isEmpty():
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     out = labels.join(sizes, "label").select("node", F.col("label").alias("component"), "size")
