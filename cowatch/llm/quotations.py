@@ -27,6 +27,14 @@ def _lines_at(level: Column) -> Column:
     return F.array_join(F.transform(F.filter("_lines", lambda x: x["level"] == level), lambda x: x["text"]), "\n")
 
 
+def _beginnings(passages: Column) -> Column:
+    """Chained hashes of the first 1, 2, ... passages, and one of all with an end mark, which counts as the longest."""
+    start = F.struct(F.lit(0).alias("length"), F.lit(0).cast("long").alias("hash"))
+    chain = F.aggregate(F.concat(passages, F.array(F.lit(0).cast("long"))), F.array(start), lambda done, passage: F.concat(done, F.array(F.struct(
+        (F.element_at(done, -1)["length"] + 1).alias("length"), F.xxhash64(F.element_at(done, -1)["hash"], passage).alias("hash")))))
+    return F.when(F.size(passages) > 0, F.slice(chain, 2, F.size(passages) + 1))
+
+
 def parsed(messages: DataFrame) -> DataFrame:
     """Add ``text`` (lines without quote marks) and ``passages`` (each quote level with its hash) to messages."""
     lines = F.transform(F.split(F.coalesce("body", F.lit("")), r"\r?\n"), lambda line: F.struct(
@@ -40,23 +48,27 @@ def _chained(parents: DataFrame) -> DataFrame:
     """Root and number of replies since it, for each message.
 
     Each round doubles the way that open messages have gone towards their root,
-    and settles those that reach it.
+    and settles those that reach it.  Messages still open after more steps than
+    any thread has replies lead into a circle; its least message loses its
+    parent, and they are chained again.
     """
-    state = stored(parents.select("thread_id", "message_id", F.coalesce("parent_id", "message_id").alias("root"),
+    parents = parents.select("thread_id", "message_id", "parent_id")
+    state = stored(parents.select("thread_id", "message_id", F.coalesce("parent_id", "message_id").alias("root"), F.col("parent_id").alias("least"),
                                   F.col("parent_id").isNotNull().cast("long").alias("depth"), F.col("parent_id").isNull().alias("settled")), "replies")
-    settled, still_open, before = state.where("settled"), state.where("not settled"), None
-    while (left := still_open.count()) != before:
-        if not left:
-            return settled.drop("settled")
-        before = left
-        further = settled.unionByName(still_open).select("thread_id", F.col("message_id").alias("root"), F.col("root").alias("_root"),
+    settled, still_open, steps = state.where("settled"), state.where("not settled"), 1
+    replies = still_open.groupBy("thread_id").count().agg(F.max("count")).first()[0]
+    while not still_open.isEmpty():
+        if steps > replies:
+            cut = still_open.select("thread_id", "message_id", (F.col("least") == F.col("message_id")).alias("_cut")).join(parents, ["thread_id", "message_id"])
+            again = _chained(cut.withColumn("parent_id", F.when(~F.col("_cut"), F.col("parent_id"))))
+            return settled.drop("settled", "least").unionByName(again)
+        further = settled.unionByName(still_open).select("thread_id", F.col("message_id").alias("root"), F.col("root").alias("_root"), F.col("least").alias("_least"),
                                                          F.col("depth").alias("_depth"), F.col("settled").alias("_settled"))
         moved = stored(still_open.join(further, ["thread_id", "root"]).select(
-            "thread_id", "message_id", F.col("_root").alias("root"), (F.col("depth") + F.col("_depth")).alias("depth"), F.col("_settled").alias("settled")), "replies")
-        settled, still_open = settled.unionByName(moved.where("settled")), moved.where("not settled")
-    # A round that settles nothing leaves only messages whose parents go round in a circle.
-    alone = still_open.withColumn("root", F.col("message_id")).withColumn("depth", F.lit(0).cast("long"))
-    return settled.unionByName(alone).drop("settled")
+            "thread_id", "message_id", F.col("_root").alias("root"), F.least("least", "_least").alias("least"),
+            (F.col("depth") + F.col("_depth")).alias("depth"), F.col("_settled").alias("settled")), "replies")
+        settled, still_open, steps = settled.unionByName(moved.where("settled")), moved.where("not settled"), 2 * steps
+    return settled.drop("settled", "least")
 
 
 def reply_ordered(messages: DataFrame) -> DataFrame:
@@ -69,23 +81,26 @@ def reply_ordered(messages: DataFrame) -> DataFrame:
     in reply order.
 
     Where several messages of a thread wrote a passage, it belongs to one that
-    itself quotes what the passage is followed by at the next level, if there is
-    any, and among those to the least id that is not the quoting message.  Messages that quote nothing
-    known, or each other in a circle, start a conversation of their own; so do
-    rows without an id.  Null bodies have empty texts.  Repeated rows get equal
+    itself quotes what follows the passage at most of the deeper levels, best of
+    all if it quotes nothing more, and among those to the least id that is not
+    the quoting message.  Messages that quote nothing known start a conversation
+    of their own, and so do rows without an id and the least message of those
+    that quote each other in a circle.  Null bodies have empty texts.  Repeated rows get equal
     results.  Existing columns of the added names are replaced.
     """
     added = ["text", "passages", "n_levels", "parent_id", "conversation_id", "depth"]
     rows = parsed(messages.drop(*added))
     quoted = F.transform(F.filter("passages", lambda p: p["hash"].isNotNull()), lambda p: p["hash"])
-    hashes = rows.where("message_id is not null and thread_id is not null").select(
-        "thread_id", "message_id", _fingerprint(F.col("text")).alias("own"), *[F.coalesce(F.get(quoted, F.lit(i)), F.lit(0)).alias(f"_q{i}") for i in (0, 1)])
-    first, last = F.min("message_id"), F.max("message_id")
-    written = hashes.where("own is not null").groupBy("thread_id", F.col("own").alias("_q0"), F.col("_q0").alias("_q1")).agg(first.alias("_first"), last.alias("_last"))
-    anywhere = written.groupBy("thread_id", "_q0").agg(F.min("_first").alias("_any_first"), F.max("_last").alias("_any_last"))
-    other = [F.when(F.col(c) != F.col("message_id"), F.col(c)) for c in ("_first", "_last", "_any_first", "_any_last")]
-    parents = (hashes.join(written, ["thread_id", "_q0", "_q1"], "left").join(anywhere, ["thread_id", "_q0"], "left")
-                     .groupBy("thread_id", "message_id").agg(F.min(F.coalesce(*other)).alias("parent_id")))
+    known = stored(rows.where("message_id is not null and thread_id is not null").select(
+        "thread_id", "message_id", _fingerprint(F.col("text")).alias("_own"), quoted.alias("_quoted")), "passages")
+    written = (known.where("_own is not null").select("thread_id", "message_id", F.explode(_beginnings(F.concat(F.array("_own"), "_quoted"))).alias("_b"))
+                    .groupBy("thread_id", "_b.hash").agg(F.min("message_id").alias("_first"), F.max("message_id").alias("_last")))
+    wanted = known.select("thread_id", "message_id", F.explode(_beginnings(F.col("_quoted"))).alias("_b")).select("thread_id", "message_id", "_b.*")
+    other = F.coalesce(*[F.when(F.col(c) != F.col("message_id"), F.col(c)) for c in ("_first", "_last")])
+    found = (wanted.join(written, ["thread_id", "hash"]).where(other.isNotNull()).groupBy("thread_id", "message_id")
+                   .agg(F.min(F.struct((-F.col("length")).alias("rank"), other.alias("parent_id"))).alias("_best")))
+    parents = (known.select("thread_id", "message_id").distinct().join(found, ["thread_id", "message_id"], "left")
+                    .select("thread_id", "message_id", "_best.parent_id"))
     parents = stored(parents, "parents")
     placed = _chained(parents).join(parents, ["thread_id", "message_id"]).withColumn(
         "parent_id", F.when(F.col("depth") > 0, F.col("parent_id")))

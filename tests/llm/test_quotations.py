@@ -17,8 +17,24 @@ def test_links_and_order(spark):
     assert found == {
         (1, 50): (None, 50, 0, "Hello\n  there"), (1, 20): (50, 50, 1, "Hi!"), (1, 70): (20, 50, 2, "How are you?"), (1, 10): (70, 50, 3, "Fine"),
         (1, 11): (70, 50, 3, "Too\n\nlong"), (1, 90): (None, 90, 0, "Nothing"), (2, 20): (None, 20, 0, "Other thread"), (2, 21): (None, 21, 0, ""),
-        (2, 22): (None, 22, 0, ""), (None, 5): (None, 5, 0, "y"), (3, None): (None, None, 0, "y"), (4, 1): (None, 1, 0, "a"), (4, 2): (None, 2, 0, "b"),
-        (4, 3): (None, 3, 0, "c"), (5, 1): (None, 1, 0, "same"), (5, 2): (1, 1, 1, "same")}
+        (2, 22): (None, 22, 0, ""), (None, 5): (None, 5, 0, "y"), (3, None): (None, None, 0, "y"), (4, 1): (None, 1, 0, "a"), (4, 2): (1, 1, 1, "b"),
+        (4, 3): (2, 1, 2, "c"), (5, 1): (None, 1, 0, "same"), (5, 2): (1, 1, 1, "same")}
+
+
+def test_repeated_exchange(spark):
+    # A made-up thread in which turns 2 and 3 come again as turns 7 and 8; the later copies have lesser ids.
+    turns = ["start", "one", "thanks", "welcome", "four", "five", "six", "thanks", "welcome", "nine", "ten"]
+    ids = [100 - i for i in range(len(turns))]
+    bodies = ["\n".join([*[">" * n + " " + turns[i - n] for n in (3, 2, 1) if n <= i], text]) for i, text in enumerate(turns)]
+    got = reply_ordered(spark.createDataFrame([(1, *row) for row in zip(ids, bodies, strict=True)], "thread_id long, message_id long, body string")).collect()
+    assert {r.message_id: (r.parent_id, r.depth) for r in got} == {m: (m + 1 if i else None, i) for i, m in enumerate(ids)}
+
+
+def test_circle_loses_one_link(spark):
+    # Made-up messages: 2, 3 and 4 quote each other in a circle, and 5 to 1 follow them.
+    rows = [(2, "> d\nb"), (3, "> b\nc"), (4, "> c\nd"), (5, "> d\ne"), (1, "> e\nf")]
+    got = reply_ordered(spark.createDataFrame([(1, *row) for row in rows], "thread_id long, message_id long, body string")).collect()
+    assert {r.message_id: (r.parent_id, r.conversation_id, r.depth) for r in got} == {2: (None, 2, 0), 3: (2, 2, 1), 4: (3, 2, 2), 5: (4, 2, 3), 1: (5, 2, 4)}
 
 
 def test_empty_table(spark):
