@@ -13,13 +13,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from cowatch.operators import cohort, mining
 from cowatch.functions.ranking import SMALL_CAP, global_rank, top_k_per_group
+from cowatch.sources.sinks import read_parquet_or_none
 
 PARAM_COLUMNS = ["num_users", "num_items", "min_support", "min_pair_support", "min_confidence"]
 MAX_SETS_PER_PLAN = 1000
+REQUEST_RULES_SCHEMA = "request_id bigint, antecedent bigint, consequent bigint, confidence double, support bigint"
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
@@ -163,13 +164,6 @@ def batch_rules(requests: DataFrame, catalog: DataFrame, log: DataFrame) -> Data
                                                           "confidence", "support")
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def run_request_batch(spark: SparkSession, requests: DataFrame, catalog: DataFrame, log: DataFrame,
                       out_dir: str) -> DataFrame:
     """Mine every valid request not yet done, writing rules under its ``request_id``.
@@ -184,7 +178,7 @@ def run_request_batch(spark: SparkSession, requests: DataFrame, catalog: DataFra
     checks = validate_requests(requests)
     checks.where(~F.col("valid")).write.mode("overwrite").parquet(f"{out_dir}/rejected")
     pending = requests
-    done = _read_or_none(spark, f"{out_dir}/completed")
+    done = read_parquet_or_none(spark, f"{out_dir}/completed", "request_id bigint")
     if done is not None:
         pending = requests.join(done.select("request_id"), "request_id", "left_anti")
     valid_pending = pending.join(checks.where("valid").select("request_id"), "request_id", "left_semi")
@@ -196,8 +190,5 @@ def run_request_batch(spark: SparkSession, requests: DataFrame, catalog: DataFra
               .partitionBy("request_id").parquet(f"{out_dir}/rules"))
         spark.createDataFrame([(i,) for i in todo], "request_id bigint") \
              .write.mode("append").parquet(f"{out_dir}/completed")
-    written = _read_or_none(spark, f"{out_dir}/rules")
-    if written is None:
-        return spark.createDataFrame([], "request_id bigint, antecedent bigint, consequent bigint, "
-                                         "confidence double, support bigint")
-    return written.select(F.col("request_id").cast("long"), "antecedent", "consequent", "confidence", "support")
+    written = read_parquet_or_none(spark, f"{out_dir}/rules", REQUEST_RULES_SCHEMA)
+    return spark.createDataFrame([], REQUEST_RULES_SCHEMA) if written is None else written.select("request_id", "antecedent", "consequent", "confidence", "support")

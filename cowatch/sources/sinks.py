@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 
-def read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def read_parquet_or_none(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing was written there yet.
 
-    Any other fault, such as a damaged folder, is raised.
+    The declared ``schema`` also reads a table whose writes held no row so
+    far, which has no file to infer one from.  Any other fault, such as a
+    damaged folder, is raised.
     """
     try:
-        return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise

@@ -84,7 +84,7 @@ def daily_count_stream(spark: SparkSession, stream: DataFrame, out_dir: str,
     checkpoint = f"{out_dir}/checkpoint"
     _run(counts.writeStream.format("parquet").option("path", f"{out_dir}/closed").outputMode("append"),
          checkpoint)
-    closed = read_parquet_or_none(spark, f"{out_dir}/closed")
+    closed = read_parquet_or_none(spark, f"{out_dir}/closed", "w struct<start: timestamp, end: timestamp>, movie_id bigint, watch_rows bigint")
     state = spark.read.format("statestore").load(checkpoint)
     window_key, film_key = state.schema["key"].dataType.fieldNames()[:2]
     count_field = state.schema["value"].dataType.fieldNames()[0]
@@ -104,7 +104,7 @@ def upload_ingest_stream(spark: SparkSession, stream: DataFrame, out_dir: str) -
     fingerprints of its files; a replayed batch rewrites its own partitions.
     """
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        seen = read_parquet_or_none(spark, f"{out_dir}/ingested")
+        seen = read_parquet_or_none(spark, f"{out_dir}/ingested", "fingerprint string, b bigint")
         if seen is not None and not seen.where(F.col("b") == batch_id).isEmpty():
             return
         batch = batch.persist()
@@ -117,13 +117,13 @@ def upload_ingest_stream(spark: SparkSession, stream: DataFrame, out_dir: str) -
         ratings, _, quarantine = uploads.split_classified(classified)
         overwrite_partitions(ratings.withColumn("b", F.lit(batch_id)), f"{out_dir}/ratings", "b")
         overwrite_partitions(quarantine.withColumn("b", F.lit(batch_id)), f"{out_dir}/quarantine", "b")
-        firsts.select("fingerprint", F.lit(batch_id).alias("b")).write.mode("append").parquet(f"{out_dir}/ingested")
+        firsts.select("fingerprint", F.lit(batch_id).alias("b")).write.mode("append").parquet(f"{out_dir}/ingested", "fingerprint string, b bigint")
         for frame in (classified, firsts, batch):
             frame.unpersist()
 
     _run(stream.writeStream.foreachBatch(ingest), f"{out_dir}/checkpoint")
-    ratings = read_parquet_or_none(spark, f"{out_dir}/ratings")
-    quarantine = read_parquet_or_none(spark, f"{out_dir}/quarantine")
+    ratings = read_parquet_or_none(spark, f"{out_dir}/ratings", f"{uploads.RATING_SCHEMA}, b bigint")
+    quarantine = read_parquet_or_none(spark, f"{out_dir}/quarantine", f"{uploads.QUARANTINE_SCHEMA}, b bigint")
     if ratings is None:
         ratings = spark.createDataFrame([], uploads.RATING_SCHEMA)
     if quarantine is None:

@@ -43,7 +43,7 @@ class SupportStore:
 
     # -- commits ---------------------------------------------------------
     def last_commit(self) -> int | None:
-        commits = read_parquet_or_none(self.spark, f"{self.root}/commits")
+        commits = read_parquet_or_none(self.spark, f"{self.root}/commits", "batch bigint")
         if commits is None:
             return None
         return commits.agg(F.max("batch")).first()[0]
@@ -54,7 +54,7 @@ class SupportStore:
 
     # -- reads of committed state -----------------------------------------
     def _version(self, name: str, schema: str, batch_id: int | None) -> DataFrame:
-        table = read_parquet_or_none(self.spark, f"{self.root}/{name}") if batch_id is not None else None
+        table = read_parquet_or_none(self.spark, f"{self.root}/{name}", f"{schema}, v bigint") if batch_id is not None else None
         if table is None:
             return self.spark.createDataFrame([], schema)
         cols = [c.split()[0] for c in schema.split(", ")]
@@ -62,7 +62,7 @@ class SupportStore:
 
     def edges(self, upto: int | None = None) -> DataFrame:
         upto = self.last_commit() if upto is None else upto
-        table = read_parquet_or_none(self.spark, f"{self.root}/edges") if upto is not None else None
+        table = read_parquet_or_none(self.spark, f"{self.root}/edges", f"{EDGE_SCHEMA}, b bigint") if upto is not None else None
         if table is None:
             return self.spark.createDataFrame([], EDGE_SCHEMA)
         return table.where(F.col("b") <= upto).select("user_id", "item_id")

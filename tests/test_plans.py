@@ -6,7 +6,7 @@ import pytest
 
 from cowatch.plans import movielog, orders
 
-JOBS = ["mine_rules", "pair_counts", "cohort_sweep", "request_batch_rules", "genre_rules",
+JOBS = ["named_rules", "pair_counts", "cohort_sweep", "request_batch_rules", "genre_rules",
         "parse_rating_uploads", "validate_ratings", "recommend_from_rules", "first_users"]
 
 
@@ -21,7 +21,7 @@ def test_no_python_evaluation(spark, data_root, name):
 
 
 def test_rating_scan_reads_only_needed_columns(spark, data_root):
-    plan = _plan(movielog.mine_rules(spark, f"{data_root}/sf0.001"))
+    plan = _plan(movielog.named_rules(spark, f"{data_root}/sf0.001"))
     scans = [line for line in plan.splitlines() if "ratings.parquet" in line]
     assert scans
     for line in scans:
@@ -58,7 +58,7 @@ def _single_partition_inputs(plan: str) -> list[str]:
 @pytest.mark.parametrize("name,params", [
     ("first_users", {"num_users": 20_000}),
     ("user_dense_index", {}),
-    ("mine_rules", {"num_users": 20_000}),
+    ("named_rules", {"num_users": 20_000}),
     ("cohort_sweep", {}),
     ("request_batch_rules", {}),
     ("top_rules", {}),
