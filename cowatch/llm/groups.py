@@ -53,6 +53,18 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str, least_rows: int =
         yield pa.Table.from_batches(held)
 
 
+def matrix_of(lists: pa.ListArray) -> np.ndarray:
+    """The arrays as rows of a matrix; shorter ones end in zeros."""
+    sizes = np.diff(lists.offsets.to_numpy())
+    values = lists.flatten().to_numpy(zero_copy_only=False)
+    width = int(sizes.max(initial=0))
+    if (sizes == width).all():
+        return values.reshape(len(lists), width)
+    matrix = np.zeros((len(lists), width), values.dtype)
+    matrix[np.arange(width) < sizes[:, None]] = values
+    return matrix
+
+
 def runs(keys: np.ndarray) -> np.ndarray:
     """Where each run of equal values starts, and the length at the end."""
     return np.append(np.flatnonzero(np.append(True, keys[1:] != keys[:-1])), len(keys))

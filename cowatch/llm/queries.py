@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cowatch.llm import decontaminate, jaccard_join, perplexity, projections, quality, segmentation, toxicity, url_filter, warc
+from cowatch.llm import decontaminate, jaccard_join, perplexity, projections, quality, segmentation, top_k, toxicity, url_filter, warc, whitening
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -71,6 +71,28 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return projections.near_duplicate_vectors(table(spark, data_dir, "embeddings"))
 
 
+def fixed_point(embeddings: DataFrame, scale: int, offset: int = 0) -> DataFrame:
+    """``vec_id`` and ``vector``: each component in units of ``1 / scale``, rounded down, plus ``offset``.
+
+    Rows whose embedding is null or holds null or non-finite components are left out.
+    Components beyond 2**39 units count as that many.
+    """
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    units = F.transform("embedding", lambda x: F.floor(F.greatest(F.least(x.cast("double") * scale, F.lit(2.0**39)), F.lit(-2.0**39))) + offset)
+    return embeddings.select("vec_id", F.when(finite, units).alias("vector")).where("vector is not null")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's 32 leading uncorrelated components of unit variance."""
+    return whitening.whiten(fixed_point(table(spark, data_dir, "embeddings"), 64, 1_000_000))
+
+
+def closest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five embeddings with the greatest inner product with each fiftieth one."""
+    rows = fixed_point(table(spark, data_dir, "embeddings"), 256)
+    return top_k.top_matches(rows.where("vec_id % 50 = 0"), rows)
+
+
 #: Rules of the url report: hosts and paths with their verdicts, and words that mark unwanted hosts.
 URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
 BLOCKED_HOST_WORDS = ("adult", "ads", "bets", "casino", "pills", "spam")

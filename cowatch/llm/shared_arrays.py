@@ -3,15 +3,14 @@
 A file appears under its name only when it is complete, so a task that runs
 twice or is lost half-way leaves no damaged array behind.  On a mounted
 folder (``file:`` or a plain path) readers map the file itself; on any other
-store a worker fetches a private copy first and drops it when it ends.
+store a worker maps a private copy, which has no name any more and vanishes with
+the worker.
 """
 
 from __future__ import annotations
 
-import atexit
 import functools
 import os
-import shutil
 import tempfile
 import uuid
 
@@ -19,18 +18,15 @@ import numpy as np
 from pyarrow import fs
 
 
+#: Bytes copied at once from stores that cannot be mapped.
+COPIED = 16 * 2**20
+
+
 @functools.lru_cache(maxsize=64)
 def _place(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(folder)
 
 
-@functools.cache
-def _private_folder() -> str:
-    folder = tempfile.mkdtemp(prefix="arrays-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    return folder
-
-
 def write_bytes(folder: str, name: str, data) -> None:
     """Write ``name`` in ``folder``, whole or not at all."""
     store, path = _place(folder)
@@ -52,10 +48,10 @@ def map_array(folder: str, name: str, dtype: str | np.dtype) -> np.ndarray:
     file = f"{path}/{name}"
     if store.get_file_info(file).type == fs.FileType.NotFound:
         return np.zeros(0, dtype)
-    if not isinstance(store, fs.LocalFileSystem):
-        local = f"{_private_folder()}/{uuid.uuid4().hex}"
-        fs.copy_files(file, local, source_filesystem=store, destination_filesystem=fs.LocalFileSystem())
-        file = local
-    if not os.path.getsize(file):
-        return np.zeros(0, dtype)
-    return np.memmap(file, dtype, "r")
+    if isinstance(store, fs.LocalFileSystem):
+        return np.memmap(file, dtype, "r") if os.path.getsize(file) else np.zeros(0, dtype)
+    with tempfile.TemporaryFile() as copy, store.open_input_stream(file, compression=None) as source:
+        while part := source.read(COPIED):
+            copy.write(part)
+        copy.flush()
+        return np.memmap(copy, dtype, "r") if copy.tell() else np.zeros(0, dtype)
