@@ -19,32 +19,53 @@ from cowatch.llm.groups import stored
 from cowatch.llm.queries import piece_model, table, toxicity_labels
 
 
+#: What the operators read; all other columns pass through under names that no operator uses.
+READ = ("doc_id", "text", "lang")
+
+
+def selected(docs: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of ``docs`` that ``choose`` returns, with their own columns, whatever these are called."""
+    safe = [name if name in READ else f"kept column {i}" for i, name in enumerate(docs.columns)]
+    return choose(docs.toDF(*safe)).select(*[F.col(f"`{new}`").alias(old) for new, old in zip(safe, docs.columns, strict=True)])
+
+
 def accept_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose perplexity under a model of trusted text is within their language's limit."""
-    assessed = quality.assess_quality(docs, table(spark, sf_dir, "labels"), keep_text=True)
-    return assessed.where("accepted").select(*docs.columns)
+    """Documents whose perplexity under a model of trusted text is within their language's limit.
+
+    Null and empty texts have no perplexity and stay.  Repeated rows are judged alike.
+    """
+    return selected(docs, lambda rows: quality.assess_quality(rows, table(spark, sf_dir, "labels"), keep_text=True).where("accepted"))
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str, threshold: float = 0.5) -> DataFrame:
-    """Documents that are more likely not toxic than toxic."""
+    """Documents that are more likely not toxic than toxic; null and empty texts and repeated rows are judged like any others."""
     chain = toxicity.fit_chain(docs, toxicity_labels(table(spark, sf_dir, "labels")), ("junk", "toxic"))
-    return toxicity.score_toxicity(docs, chain, keep_text=True).where(F.col("p_toxic") < threshold).select(*docs.columns)
+    return selected(docs, lambda rows: toxicity.score_toxicity(rows, chain, keep_text=True).where(F.col("p_toxic") < threshold))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, that with the least id; rows without an id stay."""
-    dropped = jaccard_join.near_duplicates(docs).where("not kept and doc_id is not null").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near duplicates, repeated rows included; texts without words all stay.
+
+    Rows are told apart by their place in the files that ``docs`` is read from.
+    A frame that does not come from files is written first.
+    """
+    place = F.concat_ws(":", "_metadata.file_name", "_metadata.row_index")
+    if not docs.inputFiles():
+        docs = stored(docs, "corpus-rows")
+    rows = docs.select(place.alias("row place"), "*")
+    groups = jaccard_join.near_duplicates(rows.select(F.col("row place").alias("doc_id"), "text"))
+    dropped = groups.where("not kept").select(F.col("doc_id").alias("row place"))
+    return rows.join(dropped, "row place", "left_anti").drop("row place")
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that repeat no ten words of a benchmark item."""
-    return decontaminate.decontaminated(docs, table(spark, sf_dir, "benchmark"))
+    """Documents that repeat no ten words of a benchmark item; null and empty texts repeat none."""
+    return selected(docs, lambda rows: decontaminate.decontaminated(rows, table(spark, sf_dir, "benchmark")))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' best segmentations into vocabulary pieces, instead of their texts."""
-    return segmentation.encode_texts(docs, piece_model())
+    """Each document's id and language with its best segmentation into vocabulary pieces; null texts have none."""
+    return segmentation.encode_texts(docs.select(*READ), piece_model())
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -6,28 +6,32 @@ out of fold, so a later model learns how far an unseen text's probability can
 be trusted.  A feature is a word, or the first few bytes of a longer word,
 which catches inflected forms.  Only features clearly tied to a category are
 used, so long texts do not add up noise.
+
+The models learn from a bounded sample of labelled texts.  Those of the folds are
+fitted side by side, one task each.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cowatch.functions.ranking import top_k_per_group
 from cowatch.llm import tokens
+from cowatch.llm.groups import stored
 
 BUCKETS = 1 << 20
 PREFIX_BYTES = (4, 5, 6)
 #: Labelled documents that the models are fitted on at most.
 LABELLED_DOCUMENTS = 20_000
-#: Tasks of each fitting step; the labelled documents' features are few, however many partitions their texts come from.
-FIT_TASKS = 6
+#: Weight of the squared standardised coefficients against the mean log loss, and steps of a fit at most.
+PENALTY, STEPS = 0.001, 25
+#: Documents of a category that count as seen besides the labelled ones; without labels it is its probability.
+UNSEEN = 0.01
 
 
 @dataclass(frozen=True)
@@ -81,19 +85,70 @@ def _slots(buckets: np.ndarray) -> np.ndarray:
     return slot
 
 
+def logistic_fit(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Weights and intercept of a penalised logistic regression, by Newton's method with halved steps."""
+    mean, scale = x.mean(0), x.std(0)
+    scale[scale == 0] = 1
+    z = np.column_stack([(x - mean) / scale, np.ones(len(x), np.float32)]).astype(np.float32)
+    penalty = np.append(np.full(x.shape[1], PENALTY), 0)
+
+    def loss(weights: np.ndarray) -> float:
+        signed = np.where(y == 1, -1, 1) * (z @ weights)
+        return float(np.logaddexp(0, signed).mean() + (penalty * weights**2).sum() / 2)
+
+    weights = np.append(np.zeros(x.shape[1]), np.log(y.mean() / (1 - y.mean())))
+    now = loss(weights)
+    for _ in range(STEPS):
+        p = 1 / (1 + np.exp(-(z @ weights)))
+        slope = z.T @ (p - y) / len(y) + penalty * weights
+        bend = (z * np.maximum(p * (1 - p), 1e-6).astype(np.float32)[:, None]).T @ z / len(y)
+        step, size = np.linalg.solve(bend.astype(float) + np.diag(penalty + 1e-9), slope), 1.0
+        while (then := loss(weights - size * step)) > now and size > 1e-3:
+            size /= 2
+        if now - then < 1e-7:
+            break
+        weights, now = weights - size * step, then
+    weights[:-1] /= scale
+    weights[-1] -= weights[:-1] @ mean
+    return weights
+
+
+def _fit_fold(category: str, width: int, folds: int, earlier: np.ndarray):
+    """Fit on the rows outside a fold, and predict those inside; ``earlier`` has a row of probabilities for each document."""
+    def run(table: pa.Table) -> pa.Table:
+        fold, number = table["fit"][0].as_py(), table["number"].to_numpy()
+        lists = table["features"].combine_chunks()
+        x = np.zeros((len(table), width), np.float32)
+        sizes = np.diff(lists.offsets.to_numpy())
+        x[np.repeat(np.arange(len(table)), sizes), lists.flatten().to_numpy()] = 1
+        x = np.column_stack([x, earlier[number].astype(np.float32)])
+        y, held = table[category].to_numpy(), table["fold"].to_numpy() == fold
+        seen = y[~held]
+        if x.shape[1] and len(seen) and 0 < seen.sum() < len(seen):
+            weights = logistic_fit(x[~held], seen)
+        else:
+            rate = (seen.sum() + UNSEEN) / (len(seen) + 1)
+            weights = np.append(np.zeros(x.shape[1]), np.log(rate / (1 - rate)))
+        p = 1 / (1 + np.exp(-(x[held] @ weights[:-1] + weights[-1])))
+        return pa.table({"fit": [fold], "weights": [weights], "numbers": [number[held]], "p": [p]})
+    return run
+
+
 def fit_chain(documents: DataFrame, labels: DataFrame, categories: tuple[str, ...], limit: int = LABELLED_DOCUMENTS,
               features: int = 300, min_documents: int = 5, folds: int = 3) -> ToxicityChain:
     """Fit the chain on up to ``limit`` labelled documents, drawn by hash.
 
     ``labels`` has ``doc_id`` and a 0/1 column for each category; null counts
-    as 0 and the largest of repeated labels holds.  ``features`` bounds those
-    chosen for each category, by chi-squared, from those in ``min_documents``
-    or more.  A category with one class only gets a constant probability.
+    as 0 and the largest of repeated labels holds.  Of documents with the same
+    id one is used.  ``features`` bounds those chosen for each category, by
+    chi-squared, from those in ``min_documents`` or more.  A category with one
+    class only gets a constant probability, near 0 if nothing is labelled.
     """
-    drawn = (labels.where("doc_id is not null").groupBy("doc_id").agg(*[F.coalesce(F.max(c), F.lit(0)).cast("int").alias(f"_y{i}") for i, c in enumerate(categories)])
-                   .orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
     names = tuple(f"_y{i}" for i in range(len(categories)))
-    sample = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", F.pmod(F.xxhash64("doc_id"), F.lit(folds)).alias("_fold"), *names)
+    drawn = (labels.where("doc_id is not null").groupBy("doc_id").agg(*[F.coalesce(F.max(c), F.lit(0)).cast("int").alias(y) for y, c in zip(names, categories, strict=True)])
+                   .orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
+    found = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").groupBy("doc_id", *names).agg(F.first("text").alias("text"))
+    sample = stored(found.select("text", F.pmod(F.xxhash64("doc_id"), F.lit(folds)).cast("int").alias("fold"), *names), "labelled")
     sizes = sample.agg(F.count(F.lit(1)).alias("n"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in names]).first()
 
     def strength(i: int, rate: float) -> Column:
@@ -101,52 +156,37 @@ def fit_chain(documents: DataFrame, labels: DataFrame, categories: tuple[str, ..
         excess = F.col(f"n_{i}") - rate * F.col("n")
         return F.when(excess > 0, excess * excess / (rate * (1 - rate) * F.col("n"))).otherwise(0.0) if 0 < rate < 1 else F.lit(0.0)
 
+    by_category = F.array(*[F.struct(F.lit(i).alias("category"), strength(i, sizes[c] / max(sizes.n, 1)).alias("chi")) for i, c in enumerate(names)])
     counted = (sample.select("text", *names).mapInArrow(_count_features(names), ", ".join(["bucket long", "n long", *[f"n_{i} long" for i in range(len(names))]]))
                      .groupBy("bucket").agg(*[F.sum(c).alias(c) for c in ["n", *[f"n_{i}" for i in range(len(names))]]]).where(F.col("n") >= min_documents)
-                     .select("bucket", *[strength(i, sizes[c] / max(sizes.n, 1)).alias(f"_chi{i}") for i, c in enumerate(names)])
-                     .where(" or ".join(f"_chi{i} > 20" for i in range(len(names)))).cache())
-    chosen: set[int] = set()
-    for i in range(len(names)):
-        chosen |= {r.bucket for r in counted.where(f"_chi{i} > 20").orderBy(F.desc(f"_chi{i}"), "bucket").limit(features).collect()}
-    counted.unpersist()
-    buckets = np.array(sorted(chosen), np.int64)
-    width = len(buckets)
-
-    def vectors(batches):
+                     .select("bucket", F.inline(by_category)).where("chi > 20"))
+    buckets = np.array(sorted({r.bucket for r in top_k_per_group(counted, ["category"], [F.desc("chi"), F.asc("bucket")], features).collect()}), np.int64)
+
+    def present(batches):
         slot = _slots(buckets)
         for block in tokens.blocks(batches):
             text, feature = _present(tokens.words(block.column("text"), tokens.ALPHANUMERIC), slot)
-            dense = np.zeros((len(block), width))
-            dense[text, feature] = 1
-            x = pa.ListArray.from_arrays(np.arange(len(block) + 1, dtype=np.int32) * width, dense.ravel())
-            yield pa.RecordBatch.from_arrays([x, *[block.column(c) for c in ("_fold", *names)]], names=["_x", "_fold", *names])
-
-    rows = sample.mapInArrow(vectors, ", ".join(["_x array<double>", "_fold long", *[f"{c} int" for c in names]])).repartition(FIT_TASKS).cache()
-    cached = rows
-    weights, intercepts = [], []
+            ends = np.searchsorted(text, np.arange(len(block) + 1)).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(feature))
+            yield pa.RecordBatch.from_arrays([lists, *[block.column(c) for c in ("fold", *names)]], names=["features", "fold", *names])
+
+    rows = sample.mapInArrow(present, ", ".join(["features array<long>", "fold int", *[f"{c} int" for c in names]]))
+    numbered = stored(rows.withColumn("number", F.row_number().over(Window.orderBy("fold", "features")).cast("long") - 1), "labelled-features")
+    earlier, weights = np.zeros((sizes.n, 0)), []
     for i, name in enumerate(names):
-        if not width or not 0 < sizes[name] < sizes.n:
-            rate = (sizes[name] + 0.5) / (sizes.n + 1)
-            model = (np.zeros(width + i), float(np.log(rate / (1 - rate))))
-            rows = rows.withColumn("_x", F.concat("_x", F.array(F.lit(rate))))
-        else:
-            ready = rows.withColumn("_v", array_to_vector("_x"))
-            learner = LogisticRegression(featuresCol="_v", labelCol=name, probabilityCol="_p", predictionCol="_hit", rawPredictionCol="_raw",
-                                         regParam=0.001, maxIter=30)
-            fitted = learner.fit(ready)
-            model = (fitted.coefficients.toArray(), float(fitted.intercept))
-            if i + 1 < len(names):
-                parts = []
-                for fold in range(folds):
-                    rest = ready.where(F.col("_fold") != fold)
-                    held = learner.fit(rest) if rest.select(name).distinct().count() == 2 else fitted
-                    parts.append(held.transform(ready.where(F.col("_fold") == fold))
-                                     .withColumn("_x", F.concat("_x", F.array(vector_to_array("_p")[1]))).drop("_v", "_p", "_hit", "_raw"))
-                rows = reduce(DataFrame.unionByName, parts).coalesce(FIT_TASKS)
-        weights.append(model[0])
-        intercepts.append(model[1])
-    cached.unpersist()
-    return ToxicityChain(tuple(categories), buckets, tuple(weights), tuple(intercepts))
+        # The last fit leaves no fold out; the others give the probabilities that the next category learns from.
+        fits = F.array(*[F.lit(f) for f in (range(folds + 1) if i + 1 < len(names) else [folds])])
+        fitted = (numbered.select("number", "features", "fold", name, F.explode(fits).alias("fit")).groupBy("fit")
+                          .applyInArrow(_fit_fold(name, len(buckets), folds, earlier), "fit long, weights array<double>, numbers array<long>, p array<double>").collect())
+        column = np.zeros(sizes.n)
+        for fit in fitted:
+            column[fit.numbers] = fit.p
+            if fit.fit == folds:
+                weights.append(np.array(fit.weights))
+        earlier = np.column_stack([earlier, column])
+    if not weights:
+        weights = [np.append(np.zeros(len(buckets) + i), np.log(UNSEEN)) for i in range(len(names))]
+    return ToxicityChain(tuple(categories), buckets, tuple(w[:-1] for w in weights), tuple(float(w[-1]) for w in weights))
 
 
 def score_toxicity(documents: DataFrame, chain: ToxicityChain, keep_text: bool = False) -> DataFrame:
