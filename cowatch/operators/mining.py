@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Threshold = int | float | Column
+# Longer baskets are cut into blocks of so many items before pairing.
+BLOCK_ITEMS = 256
 
 
 def item_supports(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -56,24 +58,36 @@ def prune_baskets(edges: DataFrame, frequent: DataFrame, by: Sequence[str] = ())
     return baskets(prune_edges(edges, frequent, by), by)
 
 
-def basket_pairs(basket_df: DataFrame, by: Sequence[str] = (), *, spread: int | None = None) -> DataFrame:
-    """Every unordered pair in each basket once, ``item_a < item_b``.
+def array_pairs(rows: DataFrame, column: str, first: str, second: str, *, longest: int | None = None) -> DataFrame:
+    """Every two elements of an array, the earlier as ``first`` and the later as ``second``.
 
-    The first explode gives one row per item with its position; the second
-    emits the items after it.  ``spread`` repartitions between the two on
-    ``(user, position)`` so that one very long basket is paired by many
-    tasks rather than one; the counts do not change.
+    An array of more than ``BLOCK_ITEMS`` elements is cut into blocks, and each
+    two blocks meet in a group of their own.  So a very long array is paired
+    by many tasks, and each element is sent once for each block it meets.
+    ``longest`` is a proven bound on the lengths; a small one leaves out that step.
     """
-    firsts = (basket_df.where(F.size("items") >= 2)
-                       .select(*by, "user_id", "items",
-                               F.posexplode("items").alias("pos", "item_a"))
-                       .where(F.col("pos") < F.size("items") - 1))
-    if spread:
-        firsts = firsts.repartition(spread, *by, "user_id", "pos")
-    return firsts.select(
-        *by, "user_id", "item_a",
-        F.explode(F.slice("items", F.col("pos") + 2, F.size("items") - F.col("pos") - 1))
-         .alias("item_b"))
+    keep, size = [c for c in rows.columns if c != column], F.size(column)
+    met = rows.where((size >= 2) & (size <= BLOCK_ITEMS)).select(
+        *keep, F.col(column).alias("_left"), F.col(column).alias("_right"), F.lit(True).alias("_same"))
+    if longest is None or longest > BLOCK_ITEMS:
+        last = F.ceil(size / BLOCK_ITEMS).cast("int") - 1
+        blocks = F.transform(F.sequence(F.lit(0), last), lambda i: F.struct(
+            i.alias("_block"), last.alias("_last"), F.slice(column, i * BLOCK_ITEMS + 1, BLOCK_ITEMS).alias("_part")))
+        meeting = F.transform(F.sequence(F.lit(0), F.col("_last")), lambda i: F.struct(
+            F.least(i, "_block").alias("_low"), F.greatest(i, "_block").alias("_high")))
+        cut = (rows.where(size > BLOCK_ITEMS).select(*keep, F.inline(blocks))
+                   .select(*keep, "_block", "_part", F.inline(meeting))
+                   .groupBy(*keep, "_low", "_high")
+                   .agg(F.min_by("_part", "_block").alias("_left"), F.max_by("_part", "_block").alias("_right")))
+        met = met.unionByName(cut.select(*keep, "_left", "_right", (F.col("_low") == F.col("_high")).alias("_same")))
+    later = F.when(F.col("_same"), F.slice("_right", F.col("_at") + 2, F.size("_right"))).otherwise(F.col("_right"))
+    return (met.select(*keep, "_right", "_same", F.posexplode("_left").alias("_at", first))
+               .select(*keep, first, F.explode(later).alias(second)))
+
+
+def basket_pairs(basket_df: DataFrame, by: Sequence[str] = (), *, longest: int | None = None) -> DataFrame:
+    """Every unordered pair in each basket once, ``item_a < item_b``; ``longest`` as in :func:`array_pairs`."""
+    return array_pairs(basket_df.select(*by, "user_id", "items"), "items", "item_a", "item_b", longest=longest)
 
 
 def edge_pairs(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -98,11 +112,12 @@ def count_pairs(pairs: DataFrame, min_pair_support: Threshold = 1,
 
 def pair_counts(edges: DataFrame, min_support: Threshold = 100, min_pair_support: Threshold = 1,
                 by: Sequence[str] = (), *, supports: DataFrame | None = None,
-                method: str = "explode", spread: int | None = None) -> DataFrame:
+                method: str = "explode", longest: int | None = None) -> DataFrame:
     """Users per pair of frequent items, from distinct edges.
 
     ``method`` is ``"explode"`` (baskets, then pairs) or ``"join"`` (a
-    self-join of pruned edges); both give the same counts.
+    self-join of pruned edges); both give the same counts.  ``longest`` is a
+    proven bound on the items of a basket.
     """
     if supports is None:
         supports = item_supports(edges, by)
@@ -110,7 +125,7 @@ def pair_counts(edges: DataFrame, min_support: Threshold = 100, min_pair_support
     if method == "join":
         pairs = edge_pairs(pruned, by)
     elif method == "explode":
-        pairs = basket_pairs(baskets(pruned, by), by, spread=spread)
+        pairs = basket_pairs(baskets(pruned, by), by, longest=longest)
     else:
         raise ValueError(f"unknown pair method {method!r}")
     return count_pairs(pairs, min_pair_support, by)

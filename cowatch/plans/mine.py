@@ -21,8 +21,6 @@ from cowatch.operators.encoding import current_titles
 from cowatch.operators.reporting import named_rules
 
 RULE_COLUMNS = ["antecedent", "consequent", "confidence", "support"]
-# Baskets capped at this many items are paired where they are grouped.
-SPREAD_ITEMS = 1000
 # Rule tables up to this many rows (about 30 bytes each) are shipped to every task.
 RULE_BROADCAST_LIMIT = 1_000_000
 
@@ -55,13 +53,8 @@ def mining_run(catalog: DataFrame, log: DataFrame, *, num_items: int | None = 10
     edges = cohort.watch_edges(cut)
     supports = mining.item_supports(edges)
     frequent = mining.frequent_items(supports, min_support)
-    # A basket holds at most num_items items; without a small cap one user's
-    # basket may be long, so its pairing is spread over many tasks.
-    spread = None
-    if num_items is None or num_items > SPREAD_ITEMS:
-        spread = int(catalog.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     pairs = mining.pair_counts(edges, min_support, min_pair_support, supports=supports, method=method,
-                               spread=spread)
+                               longest=num_items)
     rules = mining.association_rules(pairs, supports, min_confidence)
     titles = current_titles(catalog.join(items.select("item_id"), "item_id", "left_semi"))
     return MiningRun(items, cut, edges, supports, frequent, pairs, rules, titles, num_items)
@@ -125,22 +118,16 @@ def similar_items(run: MiningRun, k: int = 10) -> DataFrame:
                           F.try_divide(F.col("support").cast("double"), F.col("_own").cast("double")).alias("confidence")))
 
 
-def recommend(run: MiningRun, k: int = 5) -> DataFrame:
-    """Per user, unwatched consequents of rules whose antecedent the user holds.
+def recommend_from(rules: DataFrame, edges: DataFrame, k: int) -> DataFrame:
+    """Per user of ``edges``, the best ``k`` consequents of rules whose antecedent the user holds and not yet watched.
 
     A candidate's score is its best rule confidence, and its support that of
-    the best-scoring rule (the greatest if several tie).  The rules table is
-    at most ``num_items^2`` rows; it is broadcast to the edges when that
-    bound is small, and joined by Spark's own choice otherwise.
+    the best-scoring rule (the greatest if several tie).
     """
-    check_count("k", k)
-    rules = run.rules.select(F.col("antecedent").alias("item_id"), "consequent", "confidence", "support")
-    if run.num_items is not None and run.num_items ** 2 <= RULE_BROADCAST_LIMIT:
-        rules = F.broadcast(rules)
-    cand = (run.edges.join(rules, "item_id")
-                .select("user_id", F.col("consequent").alias("movie_id"), "confidence", "support"))
-    cand = cand.join(run.edges.select("user_id", F.col("item_id").alias("movie_id")),
-                     ["user_id", "movie_id"], "left_anti")
+    rules = rules.select(F.col("antecedent").alias("item_id"), "consequent", "confidence", "support")
+    cand = (edges.join(rules, "item_id")
+                 .select("user_id", F.col("consequent").alias("movie_id"), "confidence", "support"))
+    cand = cand.join(edges.select("user_id", F.col("item_id").alias("movie_id")), ["user_id", "movie_id"], "left_anti")
     best = (cand.groupBy("user_id", "movie_id")
                 .agg(F.max(F.struct("confidence", "support")).alias("_best"))
                 .select("user_id", "movie_id", F.col("_best.confidence").alias("score"),
@@ -149,6 +136,17 @@ def recommend(run: MiningRun, k: int = 5) -> DataFrame:
     return ranked.select("user_id", F.col("rank").cast("int").alias("rank"), "movie_id", "score", "support")
 
 
+def recommend(run: MiningRun, k: int = 5) -> DataFrame:
+    """Recommendations for every user of a run.
+
+    The rules table is at most ``num_items^2`` rows; it is broadcast to the
+    edges when that bound is small, and joined by Spark's own choice otherwise.
+    """
+    check_count("k", k)
+    small = run.num_items is not None and run.num_items ** 2 <= RULE_BROADCAST_LIMIT
+    return recommend_from(F.broadcast(run.rules) if small else run.rules, run.edges, k)
+
+
 def grouped_rules(catalog: DataFrame, log: DataFrame, group: F.Column, group_name: str, *,
                   num_items: int | None = 100, min_support: int = 20, min_pair_support: int = 1,
                   min_confidence: float = 0.7, with_lift: bool = False) -> DataFrame:

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from cowatch.functions.timefn import utc_timestamp, utc_year
 from cowatch.functions.checks import check_mining_params
-from cowatch.operators import approx, cohort, encoding, graph, itemsets, learned, mining, quality, reporting
-from cowatch.plans import ingest, mine, requests
+from cowatch.operators import approx, cohort, encoding, graph, itemsets, learned, mining, ordering, quality, reporting
+from cowatch.plans import backtest, ingest, mine, requests
 from cowatch.sources import sinks, uploads
 from cowatch.streaming import incremental
 from cowatch.session import run_folder
@@ -302,6 +302,34 @@ def rule_holdout_hit_rate(spark: SparkSession, data_dir: str, split_at: str = "2
     return mine.holdout_hit_rate(train, test_log)
 
 
+def _known_log_with_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    known = quality.catalog_ids(table(spark, data_dir, "movies")).select(F.col("movie_id").alias("item_id"))
+    return _log_with_time(spark, data_dir).join(known, "item_id", "left_semi")
+
+
+def viewing_order_rules(spark: SparkSession, data_dir: str, min_support: int = 100, min_confidence: float = 0.7) -> DataFrame:
+    """Films that viewers of both usually watch one after the other, such as a series.
+
+    Rows before 1990 carry a clock fault, so their order is unknown; they drop.
+    """
+    log = _known_log_with_time(spark, data_dir).where(F.col("rated_at") >= utc_timestamp(quality.EARLIEST_RATING_TIME))
+    uses = ordering.first_uses(log.select("user_id", "item_id", F.col("rated_at").alias("at")))
+    titles = encoding.current_titles(movie_catalog(spark, data_dir))
+    named = ordering.order_rules(uses, min_support, min_confidence)
+    for film, title in (("first_item", "first_title"), ("next_item", "next_title")):
+        named = named.join(titles.select(F.col("item_id").alias(film), F.col("title").alias(title)), film)
+    return named.select(F.col("first_item").alias("first_film"), F.col("next_item").alias("next_film"), "first_title", "next_title", "support", "confidence")
+
+
+def recommender_backtest(spark: SparkSession, data_dir: str, split_at: str = "2024-01-01 00:00:00",
+                         test_end: str = "2025-01-01 00:00:00") -> DataFrame:
+    """Whether films recommended by rules, learnt before ``split_at``, were watched more often afterwards than popular ones."""
+    log, start = _known_log_with_time(spark, data_dir), utc_timestamp(split_at)
+    train = cohort.watch_edges(log.where(F.col("rated_at") < start))
+    later = cohort.watch_edges(log.where((F.col("rated_at") >= start) & (F.col("rated_at") < utc_timestamp(test_end))))
+    return backtest.backtest(movie_catalog(spark, data_dir), train, later)
+
+
 def genre_rules(spark: SparkSession, data_dir: str, min_support: int = 100,
                 min_confidence: float = 0.8) -> DataFrame:
     """Rules between genres: which genres the same users watch.

@@ -549,3 +549,53 @@ titles AS (
 SELECT w.num_users, w.antecedent, w.consequent, ta.title AS antecedent_title, tc.title AS consequent_title,
        w.confidence, w.support, count(*) OVER (PARTITION BY w.num_users) AS rules_in_cohort
 FROM sweep w LEFT JOIN titles ta ON ta.item_id = w.antecedent LEFT JOIN titles tc ON tc.item_id = w.consequent"""
+
+VIEWING_ORDER_RULES = """
+WITH uses AS (
+  SELECT user_id, movie_id, min(rated_at) AS at FROM ratings
+  WHERE user_id IS NOT NULL AND movie_id IN (SELECT movie_id FROM movies) AND rated_at >= TIMESTAMPTZ '1990-01-01 00:00:00Z'
+  GROUP BY user_id, movie_id),
+often AS (SELECT movie_id FROM uses GROUP BY movie_id HAVING count(*) >= 100),
+kept AS (SELECT * FROM uses WHERE movie_id IN (SELECT movie_id FROM often)),
+directed AS (
+  SELECT a.movie_id AS first_film, b.movie_id AS next_film, count(*) AS support
+  FROM kept a JOIN kept b ON a.user_id = b.user_id AND a.at < b.at GROUP BY ALL),
+rated AS (
+  SELECT d.*, CAST(d.support AS DOUBLE) / CAST(d.support + coalesce(r.support, 0) AS DOUBLE) AS confidence
+  FROM directed d LEFT JOIN directed r ON r.first_film = d.next_film AND r.next_film = d.first_film),
+titles AS (SELECT movie_id, title FROM movies QUALIFY row_number() OVER (PARTITION BY movie_id ORDER BY line_no DESC) = 1)
+SELECT first_film, next_film, a.title AS first_title, b.title AS next_title, support, confidence
+FROM rated JOIN titles a ON a.movie_id = first_film JOIN titles b ON b.movie_id = next_film
+WHERE support >= 100 AND confidence >= CAST(0.7 AS DOUBLE)
+"""
+
+RECOMMENDER_BACKTEST = """
+WITH log AS (SELECT user_id, movie_id AS item_id, rated_at FROM ratings WHERE user_id IS NOT NULL AND movie_id IN (SELECT movie_id FROM movies)),
+edges AS (SELECT DISTINCT user_id, item_id FROM log WHERE rated_at < TIMESTAMPTZ '2024-01-01 00:00:00Z'),""" + _mining() + """
+later AS (
+  SELECT DISTINCT user_id, item_id FROM log
+  WHERE rated_at >= TIMESTAMPTZ '2024-01-01 00:00:00Z' AND rated_at < TIMESTAMPTZ '2025-01-01 00:00:00Z'),
+targets AS (
+  SELECT * FROM later l WHERE user_id IN (SELECT user_id FROM edges)
+    AND NOT EXISTS (SELECT 1 FROM edges e WHERE e.user_id = l.user_id AND e.item_id = l.item_id)),
+evaluated AS (SELECT DISTINCT user_id FROM targets),
+candidates AS (
+  SELECT 'rules' AS recommender, e.user_id, r.consequent AS item_id, max(r.confidence) AS s1, max_by(r.support, (r.confidence, r.support)) AS s2
+  FROM edges e JOIN rules r ON r.antecedent = e.item_id WHERE e.user_id IN (SELECT user_id FROM evaluated) GROUP BY ALL
+  UNION ALL
+  SELECT 'popular', u.user_id, m.item_id, m.users, 0
+  FROM evaluated u, (SELECT i.movie_id AS item_id, count(DISTINCT e.user_id) AS users
+                     FROM movies i LEFT JOIN edges e ON e.item_id = i.movie_id GROUP BY ALL) m),
+ranked AS (
+  SELECT recommender, user_id, item_id, row_number() OVER (PARTITION BY recommender, user_id ORDER BY s1 DESC, s2 DESC, item_id) AS place
+  FROM candidates c WHERE NOT EXISTS (SELECT 1 FROM edges e WHERE e.user_id = c.user_id AND e.item_id = c.item_id)),
+given AS (
+  SELECT r.recommender, place, t.user_id IS NOT NULL AS hit
+  FROM ranked r LEFT JOIN targets t ON t.user_id = r.user_id AND t.item_id = r.item_id WHERE place <= 5)
+SELECT w.recommender, CAST(k AS INTEGER) AS k, (SELECT count(*) FROM evaluated) AS users, count(g.place) AS recommended,
+       count(*) FILTER (WHERE hit) AS hits,
+       CAST(count(*) FILTER (WHERE hit) AS DOUBLE) / nullif(count(g.place), 0) AS precision,
+       CAST(count(*) FILTER (WHERE hit) AS DOUBLE) / nullif((SELECT count(*) FROM targets), 0) AS recall
+FROM (VALUES ('rules'), ('popular')) w(recommender) CROSS JOIN range(1, 6) r(k)
+LEFT JOIN given g ON g.recommender = w.recommender AND g.place <= k GROUP BY w.recommender, k
+"""

@@ -175,10 +175,11 @@ def test_export_keeps_awkward_titles(spark, scratch_dir):
     assert rows_of(sinks.read_exported_json(spark, f"{scratch_dir}/json", movielog.PAIRS_SCHEMA)) == rows_of(pairs)
 
 
-def test_pair_methods_agree(spark, sf):
+def test_pair_methods_agree(spark, sf, monkeypatch):
     edges = movielog.watch_edges(spark, sf).withColumnRenamed("movie_id", "item_id")
     a = rows_of(mining.pair_counts(edges, 50, method="explode"))
     b = rows_of(mining.pair_counts(edges, 50, method="join"))
-    c = rows_of(mining.pair_counts(edges, 50, method="explode", spread=7))
+    monkeypatch.setattr(mining, "BLOCK_ITEMS", 7)
+    c = rows_of(mining.pair_counts(edges, 50, method="explode"))
     assert a == b == c
     assert math.isclose(sum(r[2] for r in a), movielog.basket_pairs(spark, sf, min_support=50).count())

@@ -67,6 +67,8 @@ CASES = {
     "parse_catalog_uploads": sql.PARSE_CATALOG_UPLOADS,
     "upload_quarantine": sql.UPLOAD_QUARANTINE,
     "upload_file_report": sql.UPLOAD_FILE_REPORT,
+    "viewing_order_rules": sql.VIEWING_ORDER_RULES,
+    "recommender_backtest": sql.RECOMMENDER_BACKTEST,
 }
 
 OTHER_JOBS = {
