@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from cowatch.functions.timefn import utc_timestamp, utc_year
 from cowatch.functions.checks import check_mining_params
 from cowatch.operators import approx, cohort, encoding, graph, itemsets, learned, mining, ordering, quality, reporting
-from cowatch.plans import backtest, ingest, mine, requests
+from cowatch.plans import backtest, ingest, mine, refresh, requests
 from cowatch.sources import sinks, uploads
 from cowatch.streaming import incremental
+from cowatch.streaming.mined_log import MinedLog
 from cowatch.session import run_folder
 from cowatch.sources.tables import movie_catalog, rating_log, table
 
@@ -400,16 +401,14 @@ def request_batch_rules(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def parse_rating_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed rating rows of every valid record of every received ratings file."""
-    lines = table(spark, data_dir, "upload_lines")
-    ingest.write_quarantine(lines, run_folder(spark, "parse_rating_uploads"))
-    return uploads.parse_rating_uploads(lines)
+    records = ingest.classify_uploads(table(spark, data_dir, "upload_lines"), run_folder(spark, "parse_rating_uploads"))
+    return uploads.split_classified(records)[0]
 
 
 def parse_catalog_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Film listings of every valid record of every catalog-delta file."""
-    lines = table(spark, data_dir, "upload_lines")
-    ingest.write_quarantine(lines, run_folder(spark, "parse_catalog_uploads"))
-    return uploads.parse_catalog_uploads(lines)
+    records = ingest.classify_uploads(table(spark, data_dir, "upload_lines"), run_folder(spark, "parse_catalog_uploads"))
+    return uploads.split_classified(records)[1]
 
 
 def upload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -430,6 +429,16 @@ def upsert_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = Non
                                  out_dir or run_folder(spark, "upsert_catalog"))
 
 
+def refresh_catalog_rules(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Named rules over the whole catalog after taking in every upload.
+
+    ``out_dir`` keeps log, catalog, quarantine and rules between runs; passing
+    the folder of an earlier, stopped run resumes it.
+    """
+    return refresh.refresh_rules(spark, table(spark, data_dir, "movies"), table(spark, data_dir, "ratings"),
+                                 table(spark, data_dir, "upload_lines"), out_dir or run_folder(spark, "refresh_catalog_rules"))
+
+
 # ---- itemsets of every size, graphs, estimates --------------------------------
 
 def frequent_itemsets(spark: SparkSession, data_dir: str, num_items: int = 100,
@@ -539,6 +548,19 @@ def incremental_rules_refresh(spark: SparkSession, data_dir: str, num_batches: i
     return _incremental(spark, data_dir, num_batches, state_dir, rules, "incremental_rules_refresh").rules()
 
 
+def forget_users(spark: SparkSession, data_dir: str, users: tuple[int, ...] = (9999999,), state_dir: str | None = None) -> DataFrame:
+    """The rules over all films after removing ``users``, by default the bulk-import account.
+
+    ``state_dir`` holds the stored log and what was mined from it; if it is new,
+    it is filled from the tables first.
+    """
+    mined = MinedLog(spark, state_dir or run_folder(spark, "forget_users"))
+    log = table(spark, data_dir, "ratings").withColumnRenamed("movie_id", "item_id")
+    mined.build(log, movie_catalog(spark, data_dir))
+    mined.forget(spark.createDataFrame([(u,) for u in users], "user_id bigint"))
+    return mined.rules()
+
+
 # ---- learned models ---------------------------------------------------------------
 
 def implicit_factor_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

@@ -457,12 +457,10 @@ body AS (
 heads AS (
   SELECT upload_id, list_transform(regexp_extract_all(',' || record, '(?s),(""" + _Q + r"""|[^,]*)', 1), lambda f: trim(f)) AS names
   FROM recs WHERE line_no = 1),
-typed AS (
-  SELECT b.*, h.names,
-    CASE WHEN list_has_all(h.names, ['userId', 'movieId', 'rating', 'timestamp']) THEN 'ratings'
-         WHEN list_has_all(h.names, ['movieId', 'title', 'genres']) THEN 'catalog' END AS kind,
-    len(b.fields) = len(h.names) AS arity_ok
-  FROM body b JOIN heads h USING (upload_id)),
+known AS (
+  SELECT *, CASE WHEN list_has_all(names, ['userId', 'movieId', 'rating', 'timestamp']) THEN 'ratings' ELSE 'catalog' END AS kind
+  FROM heads WHERE list_has_all(names, ['userId', 'movieId', 'rating', 'timestamp']) OR list_has_all(names, ['movieId', 'title', 'genres'])),
+typed AS (SELECT b.*, h.names, h.kind, len(b.fields) = len(h.names) AS arity_ok FROM body b JOIN known h USING (upload_id)),
 bound AS (
   SELECT *,
     trim(""" + _unquote("fields[list_position(names, 'userId')]") + r""") AS u,
@@ -474,8 +472,7 @@ bound AS (
   FROM typed),
 judged AS (
   SELECT *,
-    CASE WHEN kind IS NULL THEN 'header matches no known file kind'
-         WHEN NOT well_formed THEN 'malformed quoting'
+    CASE WHEN NOT well_formed THEN 'malformed quoting'
          WHEN NOT arity_ok THEN 'wrong number of fields'
          WHEN kind = 'ratings' AND (NOT regexp_full_match(u, '[0-9]+') OR TRY_CAST(u AS BIGINT) IS NULL) THEN 'bad userId'
          WHEN NOT regexp_full_match(m, '[0-9]+') OR TRY_CAST(m AS BIGINT) IS NULL THEN 'bad movieId'
@@ -495,8 +492,12 @@ PARSE_CATALOG_UPLOADS = _UPLOADS + f"""SELECT upload_id, line_no, CAST(m AS BIGI
   CASE WHEN raw_genres <> '' THEN {_unquote('raw_genres')} END AS genres
 FROM judged WHERE kind = 'catalog' AND reason IS NULL"""
 
+# Files of no known kind are set aside line by line.
+_OTHER_LINES = """SELECT upload_id, line_no, file_name, text AS raw, 'header matches no known file kind' AS reason
+FROM clean WHERE text <> '' AND upload_id NOT IN (SELECT upload_id FROM known)"""
+
 UPLOAD_QUARANTINE = _UPLOADS + """SELECT upload_id, line_no, file_name, record AS raw, reason
-FROM judged WHERE reason IS NOT NULL"""
+FROM judged WHERE reason IS NOT NULL UNION ALL """ + _OTHER_LINES
 
 # Received files compared by name and full content; the earliest copy of each is kept.
 _FILES = _UPLOADS.rstrip() + """,
@@ -532,15 +533,14 @@ UPSERT_CATALOG = _FILES + f"""SELECT movie_id, title, genres FROM (
 QUALIFY row_number() OVER (PARTITION BY movie_id
                            ORDER BY stage DESC, received_at DESC, upload_id DESC, line_no DESC) = 1"""
 
-UPLOAD_FILE_REPORT = _FILES + """SELECT f.upload_id, f.file_name, f.received_at,
-  CASE WHEN list_has_all(h.names, ['userId', 'movieId', 'rating', 'timestamp']) THEN 'ratings'
-       WHEN list_has_all(h.names, ['movieId', 'title', 'genres']) THEN 'catalog' END AS kind,
-  f.lines,
-  (SELECT count(*) FROM judged j WHERE j.upload_id = f.upload_id) AS records,
-  (SELECT count(*) FROM judged j WHERE j.upload_id = f.upload_id AND j.reason IS NULL) AS valid_records,
-  (SELECT count(*) FROM judged j WHERE j.upload_id = f.upload_id AND j.reason IS NOT NULL) AS quarantined,
+UPLOAD_FILE_REPORT = _FILES.rstrip() + """,
+outcomes AS (SELECT upload_id, reason FROM judged UNION ALL SELECT upload_id, reason FROM (""" + _OTHER_LINES + """))
+SELECT f.upload_id, f.file_name, f.received_at, k.kind, f.lines,
+  (SELECT count(*) FROM outcomes j WHERE j.upload_id = f.upload_id) AS records,
+  (SELECT count(*) FROM outcomes j WHERE j.upload_id = f.upload_id AND j.reason IS NULL) AS valid_records,
+  (SELECT count(*) FROM outcomes j WHERE j.upload_id = f.upload_id AND j.reason IS NOT NULL) AS quarantined,
   CASE WHEN c.first_id <> f.upload_id THEN c.first_id END AS resent_of
-FROM files f JOIN copies c USING (upload_id) LEFT JOIN heads h USING (upload_id)"""
+FROM files f JOIN copies c USING (upload_id) LEFT JOIN known k USING (upload_id)"""
 
 COHORT_SWEEP_NAMED = """WITH sweep AS (""" + COHORT_SWEEP + """),
 titles AS (
@@ -599,3 +599,16 @@ SELECT w.recommender, CAST(k AS INTEGER) AS k, (SELECT count(*) FROM evaluated)
 FROM (VALUES ('rules'), ('popular')) w(recommender) CROSS JOIN range(1, 6) r(k)
 LEFT JOIN given g ON g.recommender = w.recommender AND g.place <= k GROUP BY w.recommender, k
 """
+
+FORGET_USERS = _with(_cohort(num_items=10**9, log_where="user_id <> 9999999"), _mining()) + """
+SELECT antecedent, consequent, confidence, support FROM rules
+"""
+
+REFRESH_CATALOG_RULES = f"""
+WITH merged AS ({MERGE_UPLOADED_RATINGS}),
+refreshed AS ({UPSERT_CATALOG}),
+edges AS (SELECT DISTINCT user_id, movie_id AS item_id FROM merged WHERE user_id IS NOT NULL AND movie_id IN (SELECT movie_id FROM refreshed)),
+{_mining().rstrip().removesuffix(",")}
+SELECT antecedent, consequent, a.title AS antecedent_title, c.title AS consequent_title, confidence, support
+FROM rules JOIN refreshed a ON a.movie_id = antecedent JOIN refreshed c ON c.movie_id = consequent
+"""

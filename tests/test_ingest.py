@@ -6,7 +6,7 @@ import datetime
 
 import pytest
 
-from cowatch.plans import ingest, movielog
+from cowatch.plans import ingest, movielog, refresh
 from cowatch.sources import uploads
 from frame_rows import rows_of
 
@@ -64,3 +64,20 @@ def test_jobs_write_their_tables(spark, data_root, scratch_dir):
 def test_parameters_are_checked_before_reading(spark):
     with pytest.raises(ValueError):
         movielog.mine_rules(spark, "/no/such/folder", min_support=-1)
+
+
+def test_refresh_resumes_and_repeats_nothing(spark, data_root, scratch_dir, monkeypatch):
+    movies, ratings, lines = (spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet") for name in ("movies", "ratings", "upload_lines"))
+    want = rows_of(refresh.refresh_rules(spark, movies, ratings, lines, f"{scratch_dir}/whole", min_support=20))
+    assert want
+    for step in ("merge_uploaded_ratings", "upsert_catalog", "taken_in"):
+        def stop(*args, after=getattr(ingest, step)):
+            after(*args)
+            raise RuntimeError("stopped")
+
+        with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+            patch.setattr(ingest, step, stop)
+            refresh.refresh_rules(spark, movies, ratings, lines, f"{scratch_dir}/stopped", min_support=20)
+    for _ in range(2):
+        assert rows_of(refresh.refresh_rules(spark, movies, ratings, lines, f"{scratch_dir}/stopped", min_support=20)) == want
+    assert spark.read.parquet(f"{scratch_dir}/stopped/refreshed").count() == 1

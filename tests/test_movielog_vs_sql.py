@@ -101,6 +101,8 @@ def test_other_job_matches_sql(spark, folder, name):
 
 
 STATEFUL_JOBS = {
+    "refresh_catalog_rules": sql.REFRESH_CATALOG_RULES,
+    "forget_users": sql.FORGET_USERS,
     "export_rules": sql.MINE_RULES,
     "export_pairs": sql.NAMED_PAIRS_SQL,
     "incremental_pair_counts": sql.ALL_PAIR_SUPPORTS,
