@@ -37,6 +37,15 @@ def _bucket_count(df: DataFrame, buckets: int | None) -> int:
     return min(4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")), MAX_BUCKETS)
 
 
+def count_below(bounds: Sequence[float], value: Column) -> Column:
+    """How many of the rising ``bounds`` are less than ``value``, by binary search."""
+    if not bounds:
+        return F.lit(0)
+    edges = F.array(*[F.lit(b) for b in bounds])
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(bounds).bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda found, step: F.when(F.get(edges, found + step - 1) < value, found + step).otherwise(found))
+
+
 def global_rank(df: DataFrame, order: Sequence[str], rank_col: str = "rank",
                 buckets: int | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Add a 1-based position under the total order ``order`` (within ``by`` groups).
@@ -52,8 +61,7 @@ def global_rank(df: DataFrame, order: Sequence[str], rank_col: str = "rank",
     n = _bucket_count(df, buckets)
     probs = [i / n for i in range(1, n)]
     bounds = sorted(set(df.approxQuantile(lead, probs, QUANTILE_ERROR)))
-    edges = F.array(*[F.lit(b) for b in bounds]) if bounds else F.array().cast("array<double>")
-    bucket = F.size(F.filter(edges, lambda b: b < F.col(lead).cast("double")))
+    bucket = count_below(bounds, F.col(lead).cast("double"))
     inner = Window.partitionBy(*by, "_bucket").orderBy(*order)
     numbered = df.withColumn("_bucket", bucket).withColumn("_row", F.row_number().over(inner))
     sizes = numbered.groupBy(*by, "_bucket").agg(F.count(F.lit(1)).alias("_n"))

@@ -14,10 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cowatch.functions.timefn import utc_timestamp, utc_year
+from cowatch.functions.timefn import utc_date, utc_timestamp, utc_year
 from cowatch.functions.checks import check_mining_params
-from cowatch.operators import approx, cohort, encoding, graph, itemsets, learned, mining, ordering, quality, reporting
-from cowatch.plans import backtest, ingest, mine, refresh, requests
+from cowatch.operators import accounts, approx, cohort, encoding, graph, itemsets, learned, mining, ordering, quality, reporting, segments
+from cowatch.plans import backtest, history, ingest, mine, refresh, requests
 from cowatch.sources import sinks, uploads
 from cowatch.streaming import incremental
 from cowatch.streaming.mined_log import MinedLog
@@ -346,6 +346,47 @@ def genre_rules(spark: SparkSession, data_dir: str, min_support: int = 100,
     return mining.mine_pair_rules(edges, min_support=min_support, min_confidence=min_confidence)
 
 
+def rule_history(spark: SparkSession, data_dir: str, min_support: int = 100, min_pair_support: int = 1,
+                 min_confidence: float = 0.7) -> DataFrame:
+    """Since which month each rule over all films has held, and when it lapsed or returned.
+
+    Rating times decide; a row with a clock fault counts from the year that it names.
+    """
+    month = F.trunc(utc_date("rated_at"), "month")
+    months = table(spark, data_dir, "ratings").select(month.alias("month")).distinct()
+    uses = _known_log_with_time(spark, data_dir).groupBy("user_id", "item_id").agg(F.min("rated_at").alias("rated_at"))
+    return history.rule_history(uses.select("user_id", "item_id", month.alias("month")), months, min_support, min_pair_support, min_confidence)
+
+
+def rule_satisfaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How viewers whom a rule leads to a film rate it, compared with its other viewers."""
+    run = _run(spark, data_dir, num_items=None)
+    current = quality.current_ratings(table(spark, data_dir, "ratings")).where(F.col("rating").isin(quality.VALID_RATINGS))
+    rules = written(run.rules, "rule_satisfaction")
+    return accounts.rule_satisfaction(rules, run.edges, current.select("user_id", F.col("movie_id").alias("item_id"), "rating"))
+
+
+def unusual_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts whose films are far rarer than other viewers', such as bulk imports."""
+    found = accounts.unusual_accounts(cohort.watch_edges(_catalog_edges(spark, data_dir)))
+    return found.select("user_id", F.col("items").alias("films"), "rarity")
+
+
+def viewer_segments(spark: SparkSession, data_dir: str, k: int = 8, out_dir: str | None = None) -> DataFrame:
+    """Each viewer's audience, by the genres of the films watched.
+
+    ``out_dir/segments`` describes the audiences: their users and mean genre shares.
+    """
+    out_dir = out_dir or run_folder(spark, "viewer_segments")
+    genres = quality.catalog_genres(table(spark, data_dir, "movies")).select("item_id", F.col("genre").alias("trait"))
+    vectors, names = segments.preference_vectors(cohort.watch_edges(rating_log(spark, data_dir)), genres)
+    users = written(segments.segment_users(written(vectors, "vectors", f"{out_dir}/vectors"), k), "users", f"{out_dir}/users")
+    means = users.groupBy("segment").agg(F.count(F.lit(1)).alias("users"), *[F.avg(F.col("vector")[i]).alias(f"_{i}") for i in range(len(names))])
+    shares = F.inline(F.array(*[F.struct(F.lit(name).alias("genre"), F.col(f"_{i}").alias("share")) for i, name in enumerate(names)])) if names else F.lit(None)
+    written(means.select("segment", "users", shares), "segments", f"{out_dir}/segments")
+    return users.select("user_id", "segment")
+
+
 # ---- data quality and profiles ---------------------------------------------
 
 def validate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -612,3 +612,48 @@ edges AS (SELECT DISTINCT user_id, movie_id AS item_id FROM merged WHERE user_id
 SELECT antecedent, consequent, a.title AS antecedent_title, c.title AS consequent_title, confidence, support
 FROM rules JOIN refreshed a ON a.movie_id = antecedent JOIN refreshed c ON c.movie_id = consequent
 """
+
+UNUSUAL_ACCOUNTS = """
+WITH edges AS (SELECT DISTINCT user_id, movie_id FROM ratings WHERE user_id IS NOT NULL AND movie_id IN (SELECT movie_id FROM movies)),
+rare AS (SELECT movie_id, log2((SELECT count(DISTINCT user_id) FROM edges) / count(*)) AS rarity FROM edges GROUP BY movie_id),
+accounts AS (SELECT user_id, count(*) AS films, avg(rarity) AS rarity FROM edges JOIN rare USING (movie_id) GROUP BY user_id HAVING count(*) >= 20),
+quartiles AS (SELECT quantile_cont(rarity, 0.25) AS q1, quantile_cont(rarity, 0.75) AS q3 FROM accounts)
+SELECT user_id, films, rarity FROM accounts, quartiles WHERE rarity > q3 + 1.5 * (q3 - q1)
+"""
+
+RULE_SATISFACTION = _with(_cohort(num_items=10**9), _mining()) + """,
+latest AS (
+  SELECT user_id, movie_id, rating FROM ratings WHERE movie_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_at DESC, file_seq DESC) = 1),
+valid AS (SELECT * FROM latest WHERE rating IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0))
+SELECT r.antecedent, r.consequent, r.confidence, r.support,
+       count(v.rating) FILTER (WHERE e.user_id IS NOT NULL) AS raters, avg(v.rating) FILTER (WHERE e.user_id IS NOT NULL) AS mean_rating,
+       count(v.rating) FILTER (WHERE e.user_id IS NULL) AS other_raters, avg(v.rating) FILTER (WHERE e.user_id IS NULL) AS other_mean_rating
+FROM rules r LEFT JOIN valid v ON v.movie_id = r.consequent
+LEFT JOIN edges e ON e.user_id = v.user_id AND e.item_id = r.antecedent GROUP BY ALL
+"""
+
+
+def rule_history_sql(min_support: int = 100, min_confidence: float = 0.7) -> str:
+    """Mines the rows up to the end of every calendar month anew."""
+    return f"""
+WITH months AS (SELECT unnest(generate_series(date_trunc('month', min(rated_at AT TIME ZONE 'UTC')), date_trunc('month', max(rated_at AT TIME ZONE 'UTC')), INTERVAL 1 MONTH)) AS month FROM ratings),
+firsts AS (
+  SELECT user_id, movie_id AS item_id, min(date_trunc('month', rated_at AT TIME ZONE 'UTC')) AS since FROM ratings
+  WHERE user_id IS NOT NULL AND movie_id IN (SELECT movie_id FROM movies) GROUP BY ALL),
+supp AS (SELECT month, item_id, count(*) AS support FROM months JOIN firsts ON since <= month GROUP BY ALL HAVING count(*) >= {min_support}),
+pairs AS (
+  SELECT a.item_id AS a, b.item_id AS b, greatest(a.since, b.since) AS since, count(*) AS n
+  FROM firsts a JOIN firsts b ON a.user_id = b.user_id AND a.item_id <> b.item_id
+  WHERE a.item_id IN (SELECT item_id FROM supp) AND b.item_id IN (SELECT item_id FROM supp) GROUP BY ALL),
+grown AS (SELECT month, a, b, sum(n) AS support FROM months JOIN pairs ON since <= month GROUP BY ALL),
+kept AS (
+  SELECT g.month, a, b, CAST(g.support AS BIGINT) AS support, CAST(g.support AS DOUBLE) / sa.support AS confidence
+  FROM grown g JOIN supp sa ON sa.item_id = a AND sa.month = g.month JOIN supp sb ON sb.item_id = b AND sb.month = g.month
+  WHERE CAST(g.support AS DOUBLE) / sa.support >= CAST({min_confidence} AS DOUBLE)),
+numbered AS (SELECT *, month - to_months(CAST(row_number() OVER (PARTITION BY a, b ORDER BY month) AS INTEGER)) AS run FROM kept)
+SELECT a AS antecedent, b AS consequent, CAST(min(month) AS DATE) AS first_month,
+       CASE WHEN max(month) < (SELECT max(month) FROM months) THEN CAST(max(month) AS DATE) END AS last_month,
+       max_by(confidence, month) AS confidence, max_by(support, month) AS support
+FROM numbered GROUP BY a, b, run
+"""

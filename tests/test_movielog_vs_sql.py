@@ -68,6 +68,7 @@ CASES = {
     "upload_quarantine": sql.UPLOAD_QUARANTINE,
     "upload_file_report": sql.UPLOAD_FILE_REPORT,
     "viewing_order_rules": sql.VIEWING_ORDER_RULES,
+    "rule_satisfaction": sql.RULE_SATISFACTION,
     "recommender_backtest": sql.RECOMMENDER_BACKTEST,
 }
 
@@ -126,3 +127,19 @@ def test_whole_catalog_mining_matches_sql(spark, data_root):
                      "SELECT antecedent, consequent, confidence, support FROM rules")
     got = rows_of(movielog.association_rules(spark, path, num_items=None))
     assert got == want and len(got) > 0
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+def test_rule_history_matches_monthly_mining(spark, data_root, folder_name):
+    path = f"{data_root}/{folder_name}"
+    con = duck_connection(path, ["movies", "ratings"])
+    got = rows_of(movielog.rule_history(spark, path, min_support=20))
+    assert got == duck_rows(con, sql.rule_history_sql(min_support=20))
+    assert got and any(last for _, _, _, last, _, _ in got)
+
+
+def test_unusual_accounts_match_sql(spark, folder):
+    path, con = folder
+    got, want = ({r[0]: r[1:] for r in rows} for rows in (rows_of(movielog.unusual_accounts(spark, path)), duck_rows(con, sql.UNUSUAL_ACCOUNTS)))
+    assert got.keys() == want.keys() and 9999999 in got
+    assert all(got[u][0] == want[u][0] and got[u][1] == pytest.approx(want[u][1], abs=1e-9) for u in want)

@@ -44,3 +44,11 @@ def test_blocked_running_sum_and_max(spark):
         if r.v == 0:
             mx[r.k] = r.o
         assert r.m == mx.get(r.k)
+
+
+def test_count_below_is_a_binary_search(spark):
+    for n in (0, 1, 2, 3, 7, 8, 100):
+        bounds = [float(2 * i) for i in range(n)]
+        values = spark.range(0, 2 * n + 3).select((F.col("id") - 1).cast("double").alias("x"))
+        got = values.select("x", ranking.count_below(bounds, F.col("x")).alias("n")).collect()
+        assert all(r.n == sum(b < r.x for b in bounds) for r in got)
