@@ -51,10 +51,10 @@ def read_exported_json(spark: SparkSession, path: str, schema: str) -> DataFrame
     return spark.read.schema(schema).json(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
+def overwrite_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
     """Replace only the partitions present in ``df``; a rerun rewrites the same rows."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(partition_col).parquet(path))
+       .partitionBy(*partition_cols).parquet(path))
 
 
 def export_results(df: DataFrame, path: str, fmt: str = "csv") -> None:

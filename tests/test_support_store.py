@@ -24,3 +24,13 @@ def test_early_batches_may_be_empty(spark, scratch_dir, rules):
     assert rows_of(store.items()) == [(10, 3), (20, 3), (30, 1)]
     assert rows_of(store.pairs()) == [(10, 20, 3)]
     assert rows_of(store.rules()) == ([(10, 20, 1.0, 3), (20, 10, 1.0, 3)] if rules else [])
+
+
+def test_storage_does_not_grow_with_batches(spark, scratch_dir):
+    store = SupportStore(spark, f"{scratch_dir}/store")
+    for number in range(4):
+        store.apply(spark.createDataFrame([(number, 10), (number, 20)], "user_id bigint, item_id bigint"), number, RULES)
+    assert rows_of(store.pairs()) == [(10, 20, 4)]
+    for name in ("items", "pairs", "rules"):
+        assert {r.v for r in spark.read.parquet(f"{store.root}/{name}").select("v").distinct().collect()} == {2, 3}
+    assert spark.read.parquet(f"{store.root}/edges").count() == 8
