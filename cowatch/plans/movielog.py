@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from cowatch.functions.timefn import utc_date, utc_timestamp, utc_year
 from cowatch.functions.checks import check_mining_params
-from cowatch.operators import accounts, approx, cohort, encoding, graph, itemsets, learned, mining, ordering, quality, reporting, segments
-from cowatch.plans import backtest, history, ingest, mine, refresh, requests
+from cowatch.operators import accounts, approx, cohort, communities, encoding, graph, itemsets, learned, mining, ordering, quality, reporting, segments
+from cowatch.plans import backtest, history, impact, ingest, mine, refresh, requests
 from cowatch.sources import sinks, uploads
 from cowatch.streaming import incremental
 from cowatch.streaming.mined_log import MinedLog
@@ -480,6 +480,17 @@ def refresh_catalog_rules(spark: SparkSession, data_dir: str, out_dir: str | Non
                                  table(spark, data_dir, "upload_lines"), out_dir or run_folder(spark, "refresh_catalog_rules"))
 
 
+def upload_rule_impact(spark: SparkSession, data_dir: str, min_support: int = 100, min_pair_support: int = 1,
+                       min_confidence: float = 0.7) -> DataFrame:
+    """The rules that each uploaded ratings file alone would add or remove, over the catalog with all its uploads."""
+    records = ingest.classify_uploads(table(spark, data_dir, "upload_lines"), run_folder(spark, "upload_rule_impact"))
+    ratings, listings = uploads.split_classified(records)[:2]
+    films = table(spark, data_dir, "movies").select("movie_id").union(listings.select("movie_id")).distinct().withColumnRenamed("movie_id", "item_id")
+    edges = cohort.watch_edges(rating_log(spark, data_dir).join(films, "item_id", "left_semi"))
+    uploaded = ratings.withColumnRenamed("movie_id", "item_id").where("user_id is not null").join(films, "item_id", "left_semi")
+    return impact.rule_impact(edges, uploaded, min_support, min_pair_support, min_confidence)
+
+
 # ---- itemsets of every size, graphs, estimates --------------------------------
 
 def frequent_itemsets(spark: SparkSession, data_dir: str, num_items: int = 100,
@@ -504,6 +515,13 @@ def rule_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return comps.select(F.col("node").alias("movie_id"), "component", "size")
 
 
+def film_communities(spark: SparkSession, data_dir: str, min_support: int = 100) -> DataFrame:
+    """Films with at least ``min_support`` users, split into communities that share viewers."""
+    run = _run(spark, data_dir, num_items=None, min_support=min_support)
+    found = communities.named_communities(run.frequent, run.pairs)
+    return found.join(run.titles, "item_id").select(F.col("item_id").alias("movie_id"), "title", F.col("support").alias("users"), "community")
+
+
 def _catalog_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     known = quality.catalog_ids(table(spark, data_dir, "movies")).select(F.col("movie_id").alias("item_id"))
     return rating_log(spark, data_dir).join(known, "item_id", "left_semi")

@@ -613,6 +613,34 @@ SELECT antecedent, consequent, a.title AS antecedent_title, c.title AS consequen
 FROM rules JOIN refreshed a ON a.movie_id = antecedent JOIN refreshed c ON c.movie_id = consequent
 """
 
+def upload_rule_impact_sql(min_support: int = 100, min_confidence: float = 0.7) -> str:
+    """Mines the log anew with each file in turn; upload -1 stands for the log alone."""
+    return f"""
+WITH uploaded AS ({PARSE_RATING_UPLOADS}), refreshed AS ({UPSERT_CATALOG}),
+log_edges AS (SELECT DISTINCT user_id, movie_id FROM ratings WHERE user_id IS NOT NULL AND movie_id IN (SELECT movie_id FROM refreshed)),
+runs AS (SELECT DISTINCT upload_id FROM uploaded UNION ALL SELECT -1),
+edges AS (SELECT upload_id, user_id, movie_id FROM runs, log_edges
+          UNION SELECT upload_id, user_id, movie_id FROM uploaded WHERE user_id IS NOT NULL AND movie_id IN (SELECT movie_id FROM refreshed)),
+supp AS (SELECT upload_id, movie_id, count(*) AS n FROM edges GROUP BY ALL),
+kept AS (SELECT * FROM edges WHERE movie_id IN (SELECT movie_id FROM supp WHERE n >= {min_support})),
+pairs AS (SELECT a.upload_id, a.movie_id AS a, b.movie_id AS b, count(*) AS n
+          FROM kept a JOIN kept b ON a.upload_id = b.upload_id AND a.user_id = b.user_id AND a.movie_id <> b.movie_id GROUP BY ALL),
+rules AS (SELECT p.upload_id, a, b FROM pairs p JOIN supp sa ON sa.upload_id = p.upload_id AND sa.movie_id = a JOIN supp sb ON sb.upload_id = p.upload_id AND sb.movie_id = b
+          WHERE sa.n >= {min_support} AND sb.n >= {min_support} AND CAST(p.n AS DOUBLE) / sa.n >= CAST({min_confidence} AS DOUBLE)),
+changes AS (
+  SELECT upload_id, a, b, 'added' AS change FROM rules WHERE upload_id <> -1 AND (a, b) NOT IN (SELECT (a, b) FROM rules WHERE upload_id = -1)
+  UNION ALL (SELECT r.upload_id, a, b, 'removed' FROM runs r, rules o WHERE r.upload_id <> -1 AND o.upload_id = -1
+             EXCEPT SELECT upload_id, a, b, 'removed' FROM rules))
+SELECT c.upload_id, c.a AS antecedent, c.b AS consequent, change, coalesce(p0.n, 0) AS support_before, coalesce(p1.n, 0) AS support_after,
+       CAST(coalesce(p0.n, 0) AS DOUBLE) / s0.n AS confidence_before, CAST(coalesce(p1.n, 0) AS DOUBLE) / s1.n AS confidence_after
+FROM changes c
+LEFT JOIN pairs p0 ON p0.upload_id = -1 AND p0.a = c.a AND p0.b = c.b LEFT JOIN pairs p1 ON p1.upload_id = c.upload_id AND p1.a = c.a AND p1.b = c.b
+LEFT JOIN supp s0 ON s0.upload_id = -1 AND s0.movie_id = c.a LEFT JOIN supp s1 ON s1.upload_id = c.upload_id AND s1.movie_id = c.a
+"""
+
+
+UPLOAD_RULE_IMPACT = upload_rule_impact_sql()
+
 UNUSUAL_ACCOUNTS = """
 WITH edges AS (SELECT DISTINCT user_id, movie_id FROM ratings WHERE user_id IS NOT NULL AND movie_id IN (SELECT movie_id FROM movies)),
 rare AS (SELECT movie_id, log2((SELECT count(DISTINCT user_id) FROM edges) / count(*)) AS rarity FROM edges GROUP BY movie_id),
