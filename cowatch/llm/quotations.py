@@ -4,7 +4,9 @@ Mail and forum messages repeat what they answer, with one ``>`` more at each
 reply.  A message's lines are parsed into quote levels; the lines of a level
 form a passage, whose normalised text is hashed and joined to the message of
 the thread that wrote it.  The passage at level one names the parent, and
-parents chain messages into conversations.  All of it is DataFrame expressions.
+parents chain messages into conversations.  A quote that was trimmed equals no
+message; its lines and sentences are then joined to those of the thread, and the
+most telling one names the parent.  All of it is DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -27,6 +29,13 @@ def _lines_at(level: Column) -> Column:
     return F.array_join(F.transform(F.filter("_lines", lambda x: x["level"] == level), lambda x: x["text"]), "\n")
 
 
+def _pieces(text: Column) -> Column:
+    """Each line and each sentence of a text by ``hash``, with its ``size``; mail programs may have wrapped lines anew."""
+    unwrapped = F.trim(F.regexp_replace(text, r"\s+", " "))
+    parts = F.concat(F.split(text, "\n"), F.split(unwrapped, r"(?<=[.!?]) "))
+    return F.filter(F.transform(parts, lambda part: F.struct(_fingerprint(part).alias("hash"), F.length(F.trim(part)).alias("size"))), lambda p: p["hash"].isNotNull())
+
+
 def _beginnings(passages: Column) -> Column:
     """Chained hashes of the first 1, 2, ... passages, and one of all with an end mark, which counts as the longest."""
     start = F.struct(F.lit(0).alias("length"), F.lit(0).cast("long").alias("hash"))
@@ -36,12 +45,13 @@ def _beginnings(passages: Column) -> Column:
 
 
 def parsed(messages: DataFrame) -> DataFrame:
-    """Add ``text`` (lines without quote marks) and ``passages`` (each quote level with its hash) to messages."""
+    """Add ``text`` (lines without quote marks), ``passages`` (each quote level with its hash) and ``quote`` (the lowest level's lines) to messages."""
     lines = F.transform(F.split(F.coalesce("body", F.lit("")), r"\r?\n"), lambda line: F.struct(
         F.length(F.regexp_replace(F.regexp_extract(line, _MARKS, 0), r"[ \t]", "")).alias("level"), F.regexp_replace(line, _MARKS, "").alias("text")))
     levels = F.array_sort(F.array_distinct(F.transform("_lines", lambda x: x["level"])))
     passages = F.transform(F.filter(levels, lambda n: n > 0), lambda n: F.struct(n.alias("level"), _fingerprint(_lines_at(n)).alias("hash")))
-    return (messages.withColumn("_lines", lines).withColumn("text", F.trim(_lines_at(F.lit(0)))).withColumn("passages", passages).drop("_lines"))
+    return (messages.withColumn("_lines", lines).withColumn("text", F.trim(_lines_at(F.lit(0)))).withColumn("passages", passages)
+                    .withColumn("quote", _lines_at(F.get("passages", F.lit(0))["level"])).drop("_lines"))
 
 
 def _chained(parents: DataFrame) -> DataFrame:
@@ -71,6 +81,28 @@ def _chained(parents: DataFrame) -> DataFrame:
     return settled.drop("settled", "least")
 
 
+def _parents_by_parts(unmatched: DataFrame, texts: DataFrame) -> DataFrame:
+    """``thread_id, message_id, parent_id`` for messages whose ``quote`` holds a line or sentence that others of the thread wrote.
+
+    Each piece counts by its length over the number of messages that wrote it, so a
+    greeting decides only where nothing else is known.  Writers are counted before the
+    join, which so keeps one row for each quoted piece however often it was written.
+    """
+    wanted = unmatched.select("thread_id", "message_id", F.inline(_pieces(F.col("quote"))))
+    written = (texts.join(unmatched.select("thread_id").distinct(), "thread_id", "left_semi")
+                    .select("thread_id", "message_id", F.explode(F.transform(_pieces(F.col("text")), lambda p: p["hash"])).alias("hash")).distinct()
+                    .groupBy("thread_id", "hash").agg(F.count(F.lit(1)).alias("writers"), F.min("message_id").alias("_first"), F.max("message_id").alias("_last")))
+    other = _other_than_itself()
+    return (wanted.join(written, ["thread_id", "hash"]).where(other.isNotNull()).groupBy("thread_id", "message_id")
+                  .agg(F.min(F.struct((-F.col("size") / F.col("writers")).alias("rank"), other.alias("parent_id"))).alias("_best"))
+                  .select("thread_id", "message_id", "_best.parent_id"))
+
+
+def _other_than_itself() -> Column:
+    """The least or else the greatest id that wrote a passage, whichever is not the quoting message."""
+    return F.coalesce(*[F.when(F.col(c) != F.col("message_id"), F.col(c)) for c in ("_first", "_last")])
+
+
 def reply_ordered(messages: DataFrame) -> DataFrame:
     """Link every message (``thread_id``, ``message_id``, ``body``) to what it quotes.
 
@@ -83,26 +115,29 @@ def reply_ordered(messages: DataFrame) -> DataFrame:
     Where several messages of a thread wrote a passage, it belongs to one that
     itself quotes what follows the passage at most of the deeper levels, best of
     all if it quotes nothing more, and among those to the least id that is not
-    the quoting message.  Messages that quote nothing known start a conversation
+    the quoting message.  A passage that no message consists of, such as a trimmed
+    quote, belongs to the writer of the line or sentence in it that is longest for
+    the number of its writers; ties go to the least id.  Messages that quote
+    nothing known start a conversation
     of their own, and so do rows without an id and the least message of those
     that quote each other in a circle.  Null bodies have empty texts.  Repeated rows get equal
     results.  Existing columns of the added names are replaced.
     """
-    added = ["text", "passages", "n_levels", "parent_id", "conversation_id", "depth"]
-    rows = parsed(messages.drop(*added))
+    added = ["text", "passages", "quote", "n_levels", "parent_id", "conversation_id", "depth"]
+    rows = stored(parsed(messages.drop(*added)).drop("body"), "messages")
     quoted = F.transform(F.filter("passages", lambda p: p["hash"].isNotNull()), lambda p: p["hash"])
-    known = stored(rows.where("message_id is not null and thread_id is not null").select(
-        "thread_id", "message_id", _fingerprint(F.col("text")).alias("_own"), quoted.alias("_quoted")), "passages")
+    known = rows.where("message_id is not null and thread_id is not null").select("thread_id", "message_id", "text", "quote", _fingerprint(F.col("text")).alias("_own"), quoted.alias("_quoted"))
     written = (known.where("_own is not null").select("thread_id", "message_id", F.explode(_beginnings(F.concat(F.array("_own"), "_quoted"))).alias("_b"))
                     .groupBy("thread_id", "_b.hash").agg(F.min("message_id").alias("_first"), F.max("message_id").alias("_last")))
     wanted = known.select("thread_id", "message_id", F.explode(_beginnings(F.col("_quoted"))).alias("_b")).select("thread_id", "message_id", "_b.*")
-    other = F.coalesce(*[F.when(F.col(c) != F.col("message_id"), F.col(c)) for c in ("_first", "_last")])
-    found = (wanted.join(written, ["thread_id", "hash"]).where(other.isNotNull()).groupBy("thread_id", "message_id")
-                   .agg(F.min(F.struct((-F.col("length")).alias("rank"), other.alias("parent_id"))).alias("_best")))
-    parents = (known.select("thread_id", "message_id").distinct().join(found, ["thread_id", "message_id"], "left")
-                    .select("thread_id", "message_id", "_best.parent_id"))
-    parents = stored(parents, "parents")
-    placed = _chained(parents).join(parents, ["thread_id", "message_id"]).withColumn(
+    other = _other_than_itself()
+    found = stored(wanted.join(written, ["thread_id", "hash"]).where(other.isNotNull()).groupBy("thread_id", "message_id")
+                         .agg(F.min(F.struct((-F.col("length")).alias("rank"), other.alias("parent_id"))).alias("_best"))
+                         .select("thread_id", "message_id", "_best.parent_id"), "whole-quotes")
+    unmatched = known.where(F.size("_quoted") > 0).join(found, ["thread_id", "message_id"], "left_anti")
+    found = found.unionByName(_parents_by_parts(unmatched, known))
+    parents = stored(known.select("thread_id", "message_id").distinct().join(found, ["thread_id", "message_id"], "left"), "parents")
+    placed = _chained(parents).withColumnRenamed("root", "_root").join(parents, ["thread_id", "message_id"]).withColumn(
         "parent_id", F.when(F.col("depth") > 0, F.col("parent_id")))
-    return (rows.withColumn("n_levels", F.size("passages")).drop("body", "passages").join(placed, ["thread_id", "message_id"], "left")
-                .withColumn("conversation_id", F.coalesce("root", "message_id")).withColumn("depth", F.coalesce("depth", F.lit(0).cast("long"))).drop("root"))
+    return (rows.withColumn("n_levels", F.size("passages")).drop("passages", "quote").join(placed, ["thread_id", "message_id"], "left")
+                .withColumn("conversation_id", F.coalesce("_root", "message_id")).withColumn("depth", F.coalesce("depth", F.lit(0).cast("long"))).drop("_root"))
