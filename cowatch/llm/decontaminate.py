@@ -1,14 +1,14 @@
 """Benchmark decontamination by windows of normalised words.
 
-Every run of ten words of a benchmark item is a window.  Tasks hold the windows
-in a hash set, scan all word windows of each document against it, and verify
-hits by their words.  A benchmark too large for one set is scanned a part at a
+Every run of ten words of a benchmark item is a window.  Tasks hold the windows'
+hashes in sorted arrays beside the benchmark's text, scan all word windows of each
+document against them, and verify hits by their words.  A benchmark too large for one set is scanned a part at a
 time; the hits add up in a column, so nothing is shuffled or left out.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -18,55 +18,70 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from cowatch.llm import tokens
 
-#: Benchmark text that is sent to each task at once.
-PART_BYTES = 32 << 20
+#: Benchmark text that is prepared and broadcast at once; its windows take about five times as much memory.
+PART_BYTES = 8 << 20
 _HIT = "struct<item_id:{0},first_word:long,end_word:long,from_byte:long,to_byte:long>"
 _FILTER_BITS = 20
 
 
-def _bytes_of(found: tokens.Words, first: int, size: int) -> bytes:
-    return b" ".join([found.data[a:b].tobytes() for a, b in zip(found.start[first:first + size], found.end[first:first + size], strict=True)])
+@dataclass
+class WindowSet:
+    """Windows of some items: for each length, sorted hashes and the word at which each window starts."""
 
+    items: list
+    item_of_word: np.ndarray
+    data: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    by_length: dict[int, tuple[np.ndarray, np.ndarray]]
 
-def benchmark_windows(items: list[tuple[object, str]], size: int) -> dict[int, dict[int, dict[bytes, list]]]:
-    """By window length and hash: the words of each window and the items that hold it."""
-    out: dict[int, dict[int, dict[bytes, list]]] = defaultdict(lambda: defaultdict(lambda: defaultdict(list)))
-    for item, text in items:
-        found = tokens.words(pa.array([text], pa.string()), tokens.ALPHANUMERIC)
-        length = min(size, len(found.hash))
-        for first, value in enumerate(tokens.windows(found.hash, length) if length else ()):
-            held = out[length][int(value)][_bytes_of(found, first, length)]
-            if item not in held:
-                held.append(item)
-    return {length: {h: dict(w) for h, w in by_hash.items()} for length, by_hash in out.items()}
 
+def _bytes_of(held: tokens.Words | WindowSet, first: int, size: int) -> bytes:
+    return b" ".join([held.data[a:b].tobytes() for a, b in zip(held.start[first:first + size], held.end[first:first + size], strict=True)])
 
-def _scan(windows, kept: list[str], first_part: bool, hit_type: pa.DataType):
+
+def benchmark_windows(items: list[tuple[object, str]], size: int) -> WindowSet:
+    """All windows of ``size`` words; an item of fewer words is one window.  An item holds each window once."""
+    found = tokens.words(pa.array([text for _, text in items], pa.string()), tokens.ALPHANUMERIC)
+    item, lengths, by_length = found.text_of_word, np.minimum(found.counts, size), {}
+    for length in np.unique(lengths[lengths > 0]).tolist():
+        hashes = tokens.windows(found.hash, length)
+        starts = np.arange(len(hashes))
+        starts = starts[(item[starts] == item[starts + length - 1]) & (lengths[item[starts]] == length)]
+        starts = starts[np.lexsort((item[starts], hashes[starts]))]
+        hashes, owner = hashes[starts], item[starts]
+        new = np.append(True, (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1]))
+        by_length[length] = hashes[new], starts[new].astype(np.int32)
+    return WindowSet([i for i, _ in items], item.astype(np.int32), found.data, found.start.astype(np.int32), found.end.astype(np.int32), by_length)
+
+
+def _scan(broadcast, kept: list[str], first_part: bool, hit_type: pa.DataType):
     def run(batches):
-        sets = []
-        for length, by_hash in windows.value.items():
-            hashes = np.array(sorted(by_hash), np.uint64)
-            likely = np.zeros(1 << _FILTER_BITS, bool)
-            likely[hashes >> np.uint64(64 - _FILTER_BITS)] = True
-            sets.append((length, by_hash, hashes, likely))
+        held, likely = broadcast.value, {}
+        for length, (hashes, _) in held.by_length.items():
+            likely[length] = np.zeros(1 << _FILTER_BITS, bool)
+            likely[length][hashes >> np.uint64(64 - _FILTER_BITS)] = True
         for block in tokens.blocks(batches):
             found = tokens.words(block.column("text"), tokens.ALPHANUMERIC)
             text = found.text_of_word
             hits: list[list[dict]] = [[] for _ in range(len(block))] if first_part else [x or [] for x in block.column("hits").to_pylist()]
-            for length, by_hash, hashes, likely in sets:
+            for length, (hashes, starts) in held.by_length.items():
                 value = tokens.windows(found.hash, length)
-                at = np.flatnonzero(likely[value >> np.uint64(64 - _FILTER_BITS)])
-                at = at[np.isin(value[at], hashes) & (text[at] == text[at + length - 1])]
-                open_hits: dict[object, dict] = {}
-                for i in at.tolist():
-                    t = int(text[i])
-                    for item in by_hash[int(value[i])].get(_bytes_of(found, i, length), ()):
-                        first, begin = i - int(found.first[t]), int(found.text_start[t])
+                at = np.flatnonzero(likely[length][value >> np.uint64(64 - _FILTER_BITS)])
+                at = at[text[at] == text[at + length - 1]]
+                low, high = (np.searchsorted(hashes, value[at], side) for side in ("left", "right"))
+                open_hits: dict[int, dict] = {}
+                for i, a, b in zip(*(x[low < high].tolist() for x in (at, low, high)), strict=True):
+                    t, words = int(text[i]), _bytes_of(found, i, length)
+                    for window in starts[a:b].tolist():
+                        if _bytes_of(held, window, length) != words:
+                            continue
+                        item, first, begin = int(held.item_of_word[window]), i - int(found.first[t]), int(found.text_start[t])
                         last = open_hits.get(item)
                         if last and last["text"] == t and first <= last["hit"]["end_word"]:
                             hit = last["hit"]
                         else:
-                            hit = {"item_id": item, "first_word": first, "from_byte": int(found.start[i]) - begin}
+                            hit = {"item_id": held.items[item], "first_word": first, "from_byte": int(found.start[i]) - begin}
                             hits[t].append(hit)
                             open_hits[item] = {"text": t, "hit": hit}
                         hit |= {"end_word": first + length, "to_byte": int(found.end[i + length - 1]) - begin}
