@@ -98,10 +98,16 @@ URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/":
 BLOCKED_HOST_WORDS = ("adult", "ads", "bets", "casino", "pills", "spam")
 
 
+def hosts_named(pages: DataFrame, words: tuple[str, ...]) -> DataFrame:
+    """The hosts of ``pages`` that have one of ``words`` between dots and hyphens."""
+    hosts = pages.select(url_filter.host_and_path()[0].alias("host")).distinct()
+    return hosts.where(F.arrays_overlap(F.split("host", "[.-]"), F.array(*map(F.lit, words))))
+
+
 def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's host, path, longest fitting rule, and whether its url is allowed or blocked."""
     pages = table(spark, data_dir, "pages").select("page_id", "url")
-    return url_filter.judge_urls(pages, URL_RULES, BLOCKED_HOST_WORDS).select("page_id", "host", "path", "rule", "verdict")
+    return url_filter.judge_urls(pages, URL_RULES, hosts_named(pages, BLOCKED_HOST_WORDS)).select("page_id", "host", "path", "rule", "verdict")
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -120,15 +120,16 @@ def host_and_path(url: str = "url") -> tuple[Column, Column]:
     return F.coalesce(F.translate(host, _UPPER, _LOWER), F.lit("")), F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def judge_urls(pages: DataFrame, rules: dict[str, str], blocked_words: tuple[str, ...]) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: dict[str, str], blocklist: DataFrame) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` to every row with a ``url``.
 
     ``rules`` maps ``host/path`` to ``allow`` or ``block``.  A rule fits its host
     and all subdomains if the url's path starts with the rule's; the longest
-    wins.  Where none fits, a url is blocked if its host is on the blocklist:
-    the hosts of ``pages`` with one of ``blocked_words`` in their name.  Rules
-    and hosts are looked up in one cascade, built over all keys that the urls of
-    ``pages`` can ask for.  A null url or one without ``://`` is allowed.
+    wins.  Where none fits, a url is blocked if its host or a domain above it
+    is a ``host`` of ``blocklist``, a table of any size; nulls, repeats and upper
+    case in it do no harm.  Rules and hosts are looked up in one cascade, built
+    over all keys that the urls of ``pages`` can ask for.  A null url or one
+    without ``://`` is allowed.
     """
     unknown = set(rules.values()) - {"allow", "block"}
     if unknown:
@@ -142,12 +143,11 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], blocked_words: tuple[str
     starts = F.filter(F.array(*[F.when(F.length("path") >= n, F.substring("path", 1, n)) for n in lengths]).cast("array<string>"), lambda s: s.isNotNull())
     fitting = F.flatten(F.transform(starts, lambda start: F.transform(suffixes, lambda suffix: F.concat(suffix, start))))
     rule_keys = F.flatten(F.transform(fitting, lambda k: F.array(F.concat(F.lit("allow "), k), F.concat(F.lit("block "), k))))
-    tagged = F.concat(rule_keys, F.array(F.concat(F.lit("host "), "host")))
+    tagged = F.concat(rule_keys, F.transform(suffixes, lambda suffix: F.concat(F.lit("host "), suffix)))
     urls = urls.withColumn("_keys", tagged)
-    key = F.col("key")
-    names = F.split(F.regexp_replace(key, "^host ", ""), r"[.-]")
-    listed = key.isin([f"{v} {r}" for r, v in rules.items()]) | (key.startswith("host ") & F.arrays_overlap(names, F.array(*map(F.lit, blocked_words)).cast("array<string>")))
-    cascade = build_cascade(urls.select(F.explode("_keys").alias("key")).distinct().withColumn("listed", listed))
+    blocked = blocklist.select(F.concat(F.lit("host "), F.translate("host", _UPPER, _LOWER)).alias("key"), F.lit(True).alias("blocked")).distinct()
+    asked = urls.select(F.explode("_keys").alias("key")).distinct().join(blocked, "key", "left")
+    cascade = build_cascade(asked.select("key", (F.col("key").isin([f"{v} {r}" for r, v in rules.items()]) | F.coalesce("blocked", F.lit(False))).alias("listed")))
     found = with_membership(urls, "_keys", cascade, "_listed")
     hits = F.filter(F.arrays_zip("_keys", "_listed"), lambda x: x["_listed"])
     fits = F.transform(F.filter(hits, lambda x: ~x["_keys"].startswith("host ")), lambda x: F.struct(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 
 import numpy as np
@@ -10,7 +11,7 @@ import zstandard
 from pyarrow import fs
 
 from cowatch.llm import url_filter, warc
-from cowatch.llm.queries import BLOCKED_HOST_WORDS, URL_RULES
+from cowatch.llm.queries import BLOCKED_HOST_WORDS, URL_RULES, hosts_named
 
 
 def test_archive_round_trip(spark):
@@ -42,7 +43,8 @@ def test_url_verdicts(spark):
     urls = [None, "", "nothing", "http://Example.com/en/a", "https://www.example.com/en/?q#x", "http://www.example.com/de", "http://a.b.net/es/", "http://net/fr/x",
             "http://x.org", "http://spam-farm.org/", "http://com", "http://com/", "http://notexample.com/en/", "x://y.net/es", "http://a.com?u=http://b.net/es/",
             "http://A.CASINO.org/É", "http://x.net/fr/\n1", "://", "http:///en/", "http://www.example.com/en/1", "http://www.example.com/en/1"]
-    got = url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), URL_RULES, BLOCKED_HOST_WORDS).collect()
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = url_filter.judge_urls(pages, URL_RULES, hosts_named(pages, BLOCKED_HOST_WORDS)).collect()
     assert len(got) == len(urls)
     for r in got:
         url = r.url or ""
@@ -56,6 +58,20 @@ def test_url_verdicts(spark):
         assert (r.host, r.path, r.rule, r.verdict) == (host, path, rule, URL_RULES.get(rule, "block" if unwanted else "allow")), url
 
 
+def test_any_blocklist(spark):
+    rnd = random.Random(3)
+    names = [".".join(rnd.choices(["a", "b", "c-d", "e"], k=rnd.randint(1, 4))) for _ in range(300)]
+    listed = [*rnd.sample(names, 20), None, "B.A", "B.A", "unseen.org"]
+    pages = spark.createDataFrame([(f"http://{n}/x",) for n in names], "url string")
+    blocklist = spark.createDataFrame([(n, 1) for n in listed], "host string, blocked int")
+    suffixes = {n.lower() for n in listed if n}
+    for r in url_filter.judge_urls(pages, {"a.e/": "allow"}, blocklist).collect():
+        above = {r.host.split(".", i)[-1] for i in range(r.host.count(".") + 1)}
+        assert r.verdict == ("allow" if "a.e" in above or not above & suffixes else "block"), r
+    assert url_filter.judge_urls(pages.where("false"), {"a.e/": "allow"}, blocklist).count() == 0
+    assert {r.verdict for r in url_filter.judge_urls(pages, {}, blocklist.where("false")).collect()} == {"allow"}
+
+
 def test_cascade_is_exact(spark, monkeypatch):
     monkeypatch.setattr(url_filter, "SHARD_KEYS", 3_000)
     keys = spark.range(20_000).selectExpr("cast(id as string) key", "id % 37 = 0 or id < 50 listed")
