@@ -5,8 +5,9 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from cowatch.llm.quality import assess_quality
+from cowatch.llm.quality import assess_quality, trusted_ids
 from cowatch.llm.toxicity import fit_chain, score_toxicity
 
 DOCUMENTS = "doc_id long, text string, lang string, perplexity string"
@@ -48,6 +49,15 @@ def test_quality_of_a_rare_language(spark):
     assert {r.doc_id for r in found if not r.accepted} == set(junk)
 
 
+def test_all_trusted_documents_train_or_set_limits(spark):
+    documents = spark.range(60_000).selectExpr("id doc_id", "if(id % 6 = 0, 'de', 'en') lang")
+    trusted = trusted_ids(documents, documents.selectExpr("doc_id", "1 quality"))
+    counts = {r.lang: (r.texts, r.train) for r in trusted.join(documents, "doc_id").groupBy("lang").agg(
+        F.count("*").alias("texts"), F.count_if("_trains").alias("train")).collect()}
+    assert {lang: texts for lang, (texts, _) in counts.items()} == {"de": 10_000, "en": 50_000}
+    assert all(0.88 < train / texts < 0.92 for texts, train in counts.values())
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "some text", "en", "x"), (2, None, None, None)]])
 def test_quality_without_trusted_documents(spark, rows):
     found = assess_quality(spark.createDataFrame(rows, DOCUMENTS), spark.createDataFrame([], "doc_id long, quality int")).collect()
