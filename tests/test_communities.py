@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from itertools import combinations
+
 import numpy as np
 import pytest
 
@@ -53,3 +56,16 @@ def test_parts_and_single_items(spark):
     pairs = spark.createDataFrame([(1, 2, 4), (3, 4, 6)], "item_a bigint, item_b bigint, support bigint")
     assert {tuple(r) for r in named_communities(supports, pairs).collect()} == {(1, 5, 2), (2, 9, 2), (3, 9, 3), (4, 7, 3), (5, 8, 5)}
     assert {r.community for r in named_communities(supports, pairs.limit(0)).collect()} == {1, 2, 3, 4, 5}
+
+
+def test_users_items_link_like_their_pairs(spark):
+    draw = np.random.default_rng(1)
+    held = [sorted(int(i) for i in draw.choice(30, 6, replace=False) if i % 3 == user % 3 or draw.random() < 0.3) for user in range(200)]
+    users = Counter(i for items in held for i in items)
+    supports = spark.createDataFrame(list(users.items()), "item_id bigint, support bigint")
+    pairs = Counter(p for items in held for p in combinations(items, 2))
+    listed = spark.createDataFrame([(*p, n) for p, n in pairs.items()], "item_a bigint, item_b bigint, support bigint")
+    baskets = spark.createDataFrame([(items,) for items in held], "items array<bigint>")
+    found = {tuple(r) for r in named_communities(supports, baskets).collect()}
+    assert len(found) == len(users) and len({r[2] for r in found}) > 1
+    assert found == {tuple(r) for r in named_communities(supports, listed).collect()}
