@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from cowatch.operators import cohort
 from cowatch.plans import movielog, orders
 
 JOBS = ["named_rules", "pair_counts", "cohort_sweep", "request_batch_rules", "genre_rules",
@@ -70,3 +72,12 @@ def test_no_single_task_step_over_raw_rows(spark, data_root, name, params):
         small = ("TakeOrderedAndProject" in below or "Limit" in below
                  or "HashAggregate(keys=[_bucket" in below or "HashAggregate(keys=[]" in below)
         assert small, below
+
+
+def test_a_longer_log_is_dealt_to_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr(cohort, "USER_ROWS", 100)
+    log = spark.range(6000).selectExpr("id % 1500 as user_id", "id as item_id")
+    parts = cohort.dealt_by_user(log).groupBy(F.spark_partition_id().alias("part")).agg(
+        F.count(F.lit(1)).alias("n"), F.countDistinct("user_id").alias("users")).collect()
+    assert len(parts) > 50 and max(r.n for r in parts) < 250
+    assert sum(r.n for r in parts) == 6000 and sum(r.users for r in parts) == 1500
