@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cowatch.operators import segments
 from cowatch.plans import movielog
@@ -36,3 +37,13 @@ def test_few_users(spark):
     assert len(found) == 3 and len({s for _, s in found}) == 3
     assert len(segments.segment_users(rows, 8).collect()) == 9
     assert segments.segment_users(rows.limit(0), 8).collect() == []
+
+
+def test_sample_is_sought_among_few_users(spark, monkeypatch):
+    monkeypatch.setattr(segments, "SAMPLE", 100)
+    rows = spark.range(0, 5000, 1, 20).selectExpr("id as user_id", "array(1D) as vector")
+    few = {r.user_id for r in segments.candidates(rows).collect()}
+    first = {r.user_id for r in rows.orderBy(F.xxhash64("user_id")).limit(100).collect()}
+    assert first <= few and len(few) < 300
+    repeated = rows.selectExpr("0L as user_id", "vector")
+    assert segments.candidates(repeated).count() == 5000
